@@ -10,10 +10,10 @@ carried into the next hop, so cycles end the search instead of looping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import new_work_dir
 from .lineage import target_external
 
 
@@ -48,31 +48,40 @@ def external_reach(lineage: DataFrame, max_hops: int | None = None) -> DataFrame
     """Per table that reaches an exit: fewest hops and distinct external targets.
 
     ``min_hops`` is one plus the least number of edges followed before an
-    exit.  Each hop's frontier is checkpointed to the shared folder, cutting
-    the plan so that the n-th hop does not re-plan the n-1 before it and a
-    lost executor only repeats the current hop.  ``max_hops`` stops the search
-    early only when a caller asks for it; by default it runs until no new pair
-    appears.
+    exit.  Each hop's new (table, path) pairs are written as one partition
+    of a table in the shared folder and read back, which cuts the plan (the
+    n-th hop does not re-plan the ones before it, and a lost executor only
+    repeats the current hop); the row count observed on that write ends the
+    search when a hop finds nothing new.  ``max_hops`` stops early only when
+    a caller asks for it; by default the search runs until no pair is new.
     """
     spark = lineage.sparkSession
-    shared_dir(spark)
-    edges = table_edges(lineage).checkpoint()
-    frontier = table_exits(lineage).withColumn("hops", F.lit(1)).checkpoint()
-    known = frontier
+    work = new_work_dir(spark, "reach")
+    table_edges(lineage).write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
+    found = f"{work}/pairs"
+    rows = _write_hop(table_exits(lineage), found, 1)
     hop = 1
-    while max_hops is None or hop < max_hops:
+    while rows and (max_hops is None or hop < max_hops):
+        frontier = spark.read.parquet(f"{found}/hops={hop}")
+        known = spark.read.parquet(found).select("table_name", "path")
         step = (
             edges.join(frontier, edges["dst"] == frontier["table_name"])
             .select(edges["src"].alias("table_name"), frontier["path"])
             .distinct()
         )
-        fresh = step.join(known.select("table_name", "path"), ["table_name", "path"], "left_anti")
+        fresh = step.join(known, ["table_name", "path"], "left_anti")
         hop += 1
-        frontier = fresh.withColumn("hops", F.lit(hop)).checkpoint()
-        if frontier.isEmpty():
-            break
-        known = known.unionByName(frontier).checkpoint()
-    return known.groupBy("table_name").agg(
+        rows = _write_hop(fresh, found, hop)
+    pairs = spark.read.parquet(found)
+    return pairs.groupBy("table_name").agg(
         F.min("hops").cast("int").alias("min_hops"),
         F.countDistinct("path").alias("external_targets"),
     )
+
+
+def _write_hop(pairs: DataFrame, folder: str, hop: int) -> int:
+    """Write one hop's pairs under ``hops=<hop>``; return how many were written."""
+    obs = Observation(f"reach_hop_{hop}")
+    pairs.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/hops={hop}")
+    return int(obs.get.get("rows", 0) or 0)

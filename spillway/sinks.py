@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from .functions.time import ts_lit
 from .schemas import TABLES, stamped
+from .sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +103,8 @@ def read_back(spark: SparkSession, warehouse: str, table: str, fmt: str = "parqu
 
 
 def _has_data_files(spark: SparkSession, path: str, fmt: str) -> bool:
+    if not path_exists(spark, path):
+        return False
     try:
         spark.read.format(fmt).load(path).schema
         return True

@@ -29,6 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(hpath.getFileSystem(conf).exists(hpath))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file, asked of the path's own file system."""
     jvm = spark.sparkContext._jvm

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .functions.time import as_utc, whole_second
 from .schemas import SCAN_STATE
+from .sources.tables import path_exists
 
 EVENT_SURFACES = ("audit", "api_usage", "lineage", "outbound_network")
 CODE_SURFACE = "notebooks"
@@ -45,10 +46,8 @@ class ResumePoints:
 
     def log(self) -> DataFrame:
         parts = [] if self.seed is None else [self.seed.select(*SCAN_STATE.fieldNames())]
-        try:
+        if path_exists(self.spark, self.path):
             parts.append(self.spark.read.schema(SCAN_STATE).parquet(self.path))
-        except Exception:
-            pass
         if not parts:
             return self.spark.createDataFrame([], SCAN_STATE)
         out = parts[0]
