@@ -43,3 +43,5 @@ R2 = ("r2", dt.datetime(2026, 10, 27, 6, 0, 0, 250000, tzinfo=UTC), dt.datetime(
 INCREMENTAL_START = dt.datetime(2026, 10, 1, tzinfo=UTC)
 INCREMENTAL_CUT = dt.datetime(2026, 10, 20, tzinfo=UTC)
 CORRELATION_WINDOW = dt.timedelta(hours=1)
+# First day scored by the behaviour model; earlier days train it.
+ANOMALY_SINCE = dt.date(2026, 10, 18)

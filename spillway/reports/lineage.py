@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as audit_ops
 from ..operators import correlate, lineage, network, reach
+from ..operators.anomaly import principal_anomalies
 from ..session import use_utc
 from ..sources.tables import AUDIT_LOG, OUTBOUND_NETWORK, TABLE_LINEAGE, read_table
 from . import defaults as d
@@ -65,3 +66,9 @@ def network_destination_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per destination host: events, denials, allows, time range, workspaces."""
     use_utc(spark)
     return network.destination_summary(read_table(spark, root, OUTBOUND_NETWORK))
+
+
+def principal_anomaly_model(spark: SparkSession, root: str, score_since=d.ANOMALY_SINCE) -> DataFrame:
+    """Days on which a principal's mix of services, actions and egress departs from its norm."""
+    audit = read_table(spark, root, AUDIT_LOG)
+    return principal_anomalies(audit, _lineage(spark, root), score_since)
