@@ -62,6 +62,9 @@ def load_sources(
     """
     rows = sources.where(F.col("object_type") == NOTEBOOK).where(in_root(F.col("path"), root))
     rows = rows.where(~_unchanged(since))
+    # Decoding with replacement never shortens text, so a source whose raw
+    # bytes exceed the limit is oversized and need not be decoded.
+    rows = rows.where(F.coalesce(F.octet_length("content"), F.lit(0)) <= max_bytes)
     text = rows.select(
         "object_id",
         "path",

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from ..functions.time import ts_lit, whole_second
 
 
-def distinct_events(network: DataFrame) -> DataFrame:
-    """One row per event id; repeated deliveries are identical rows."""
-    return network.dropDuplicates(["event_id"])
+SUMMARY_COLUMNS = ("event_id", "destination", "destination_type", "access_type", "event_time", "workspace_id")
+
+
+def distinct_events(network: DataFrame, columns: tuple[str, ...] = SUMMARY_COLUMNS) -> DataFrame:
+    """One row per event id, keeping ``columns``.
+
+    Repeated deliveries are identical rows, so a plain ``distinct`` over the
+    needed columns removes them: a hash aggregation with map-side combine,
+    instead of the sort that dropping duplicates by key alone would plan.
+    """
+    return network.select(*columns).distinct()
 
 
 def destination_summary(network: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from ..functions.time import as_utc
 from ..operators import audit as audit_ops
 from ..operators import code_scan, lineage, network, usage
 from ..operators import rules as rule_ops
+from ..operators.schema_check import require_columns
 from ..state import ResumePoints, resolve_since
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ class RunConfig:
     snippet_chars: int = code_scan.DEFAULT_SNIPPET_CHARS
     csv_dir: str | None = None
     fmt: str = "parquet"
+    lateness: dt.timedelta = dt.timedelta(0)
 
 
 @dataclass
@@ -101,34 +103,36 @@ def _midnight(value: object) -> dt.datetime | None:
 
 
 def run_audit(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "audit", cfg.now, cfg.lookback_days, cfg.full_scan)
-    rows = audit_ops.audit_egress(inputs.audit, since)
+    since, _ = resolve_since(store, "audit", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
+    rows = audit_ops.audit_egress(require_columns(inputs.audit, "audit_log"), since)
     return _write(spark, cfg, store, "audit", "egress_audit_events", rows, "event_time", _as_point, since)
 
 
 def run_api_usage(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "api_usage", cfg.now, cfg.lookback_days, cfg.full_scan)
-    rows = usage.api_usage_daily(inputs.audit, since.date(), cfg.baseline_days, cfg.threshold)
+    since, _ = resolve_since(store, "api_usage", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
+    audit = require_columns(inputs.audit, "audit_log")
+    rows = usage.api_usage_daily(audit, since.date(), cfg.baseline_days, cfg.threshold)
     return _write(spark, cfg, store, "api_usage", "api_usage_daily", rows, "event_date", _midnight, since)
 
 
 def run_lineage(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "lineage", cfg.now, cfg.lookback_days, cfg.full_scan)
-    rows = lineage.lineage_egress(inputs.lineage, since)
+    since, _ = resolve_since(store, "lineage", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
+    rows = lineage.lineage_egress(require_columns(inputs.lineage, "table_lineage"), since)
     return _write(spark, cfg, store, "lineage", "egress_lineage", rows, "event_time", _as_point, since)
 
 
 def run_notebooks(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan)
+    since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
     rules = rule_ops.enabled(inputs.rules)
-    rows = code_scan.scan(inputs.sources, rules, since, cfg.max_bytes, cfg.snippet_chars)
+    sources = require_columns(inputs.sources, "notebook_sources")
+    rows = code_scan.scan(sources, rules, since, cfg.max_bytes, cfg.snippet_chars)
     return _write(
         spark, cfg, store, "notebooks", "egress_notebook_findings", rows, "modified_at", _as_point, since
     )
 
 
 def run_network(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "outbound_network", cfg.now, cfg.lookback_days, cfg.full_scan)
+    since, _ = resolve_since(store, "outbound_network", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
     rows = network.network_events(inputs.network, since)
     return _write(
         spark, cfg, store, "outbound_network", "egress_network_events", rows, "event_time", _as_point, since

@@ -89,15 +89,19 @@ def resolve_since(
     now: dt.datetime | str,
     lookback_days: int = 2,
     full_scan: bool = False,
+    lateness: dt.timedelta = dt.timedelta(0),
 ) -> tuple[dt.datetime | None, str]:
     """Start of the next run of a surface and how it was chosen.
 
     Event surfaces resume at the stored point, else ``now - lookback_days``.
     The code scan resumes at the stored point, else scans every source.
+    ``lateness`` moves a stored start back so that rows arriving up to that
+    much later than newer rows are still read (the newest-run view removes
+    the rows read twice); it is zero by default.
     """
     stored = None if (full_scan or store is None) else store.get(surface)
     if stored is not None:
-        return stored, "stored"
+        return stored - lateness, "stored"
     if surface == CODE_SURFACE:
         return None, "none"
     return as_utc(now) - dt.timedelta(days=lookback_days), "lookback"

@@ -201,3 +201,24 @@ def test_owner_and_ranking(spark, mid_dir):
         assert owner in owners
     assert sum(o.high + o.medium + o.low for o in owners.values()) == len(rows)
     findings.unpersist()
+
+
+def test_source_files_scan_equals_table_scan(spark, tmp_path, mid_dir):
+    from spillway.sources.files import source_files
+
+    table = read_table(spark, mid_dir, "notebook_sources").where("object_type = 'NOTEBOOK' and content is not null")
+    chosen = [r for r in table.collect() if len(r.content) < 20_000][:12]
+    for r in chosen:
+        target = tmp_path / "export" / r.path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.with_suffix(".py").write_bytes(r.content)
+    files = source_files(spark, str(tmp_path / "export"), max_bytes=5_000_000)
+    rules = R.enabled(read_table(spark, mid_dir, "egress_rules"))
+    from_files = Counter((r.line_no, r.pattern_name, r.snippet) for r in C.scan(files, rules).collect())
+    ids = [r.object_id for r in chosen]
+    from_table = Counter(
+        (r.line_no, r.pattern_name, r.snippet)
+        for r in C.scan(table.where(F.col("object_id").isin(ids)), rules).collect()
+    )
+    assert from_files == from_table and sum(from_files.values()) > 0
+    assert {r.language for r in files.collect()} == {"PYTHON"}
