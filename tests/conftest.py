@@ -52,3 +52,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_dir(request) -> str:
+    """Tables the DuckDB comparisons run on: a regular scale and the odd-rows copy."""
+    return data_dir(request.param)

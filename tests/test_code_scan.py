@@ -34,29 +34,29 @@ def rule_rows(spark, folder, enabled_only=True):
 
 
 @pytest.mark.parametrize("since", [None, SINCE])
-def test_inventory_matches_model(spark, mid_dir, since):
-    want = M.inventory(source_rows(spark, mid_dir), since)
-    got = C.load_sources(read_table(spark, mid_dir, "notebook_sources"), since).collect()
+def test_inventory_matches_model(spark, oracle_dir, since):
+    want = M.inventory(source_rows(spark, oracle_dir), since)
+    got = C.load_sources(read_table(spark, oracle_dir, "notebook_sources"), since).collect()
     assert sorted((r.object_id, r.path, r.language, naive(r.modified_at), r.n_bytes, r.text) for r in got) == sorted(
         (w["object_id"], w["path"], w["language"], w["modified_at"], w["n_bytes"], w["text"]) for w in want
     )
 
 
-def test_lines_match_model(spark, mid_dir):
-    inv = M.inventory(source_rows(spark, mid_dir))
+def test_lines_match_model(spark, oracle_dir):
+    inv = M.inventory(source_rows(spark, oracle_dir))
     want = Counter((s["object_id"], cell, no, line) for s, cell, no, line in M.lines(inv))
-    lines = C.explode_lines(C.load_sources(read_table(spark, mid_dir, "notebook_sources")))
+    lines = C.explode_lines(C.load_sources(read_table(spark, oracle_dir, "notebook_sources")))
     got = Counter(tuple(r) for r in lines.collect())
     assert got == want
 
 
 @pytest.mark.parametrize("since", [None, SINCE])
-def test_findings_match_model(spark, mid_dir, since):
-    inv = M.inventory(source_rows(spark, mid_dir), since)
-    want = Counter(M.findings(inv, rule_rows(spark, mid_dir)))
+def test_findings_match_model(spark, oracle_dir, since):
+    inv = M.inventory(source_rows(spark, oracle_dir), since)
+    want = Counter(M.findings(inv, rule_rows(spark, oracle_dir)))
     df = C.scan(
-        read_table(spark, mid_dir, "notebook_sources"),
-        R.enabled(read_table(spark, mid_dir, "egress_rules")),
+        read_table(spark, oracle_dir, "notebook_sources"),
+        R.enabled(read_table(spark, oracle_dir, "egress_rules")),
         since,
     )
     got = Counter(
@@ -65,24 +65,24 @@ def test_findings_match_model(spark, mid_dir, since):
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
 
 
-def test_strict_hosts_match_model(spark, mid_dir):
-    inv = M.inventory(source_rows(spark, mid_dir))
+def test_strict_hosts_match_model(spark, oracle_dir):
+    inv = M.inventory(source_rows(spark, oracle_dir))
     want = {
         (s["object_id"], no): M.external_hosts(line)
         for s, _, no, line in M.lines(inv)
         if M.external_hosts(line)
     }
-    lines = C.explode_lines(C.load_sources(read_table(spark, mid_dir, "notebook_sources")))
+    lines = C.explode_lines(C.load_sources(read_table(spark, oracle_dir, "notebook_sources")))
     got = {(r.object_id, r.line_no): list(r.hosts) for r in C.strict_host_lines(lines).collect()}
     assert got == want
 
 
-def test_scan_status_counts(spark, mid_dir):
-    sources = read_table(spark, mid_dir, "notebook_sources")
-    rules = R.enabled(read_table(spark, mid_dir, "egress_rules"))
+def test_scan_status_counts(spark, oracle_dir):
+    sources = read_table(spark, oracle_dir, "notebook_sources")
+    rules = R.enabled(read_table(spark, oracle_dir, "egress_rules"))
     findings = C.scan(sources, rules, SINCE)
     status = C.scan_status(sources, findings, SINCE).collect()
-    rows = source_rows(spark, mid_dir)
+    rows = source_rows(spark, oracle_dir)
     kept = {s["object_id"] for s in M.inventory(rows, SINCE)}
     for r in status:
         if r.status == "scanned":

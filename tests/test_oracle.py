@@ -56,10 +56,10 @@ JSON_COLUMNS = ("request_summary",)
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_equals_sql(spark, mid_dir, name):
-    df = REPORTS[name](spark, mid_dir)
+def test_report_equals_sql(spark, oracle_dir, name):
+    df = REPORTS[name](spark, oracle_dir)
     cols, got = spark_rows(df, JSON_COLUMNS)
-    want_cols, want = duck_rows(sql_text(name), mid_dir, JSON_COLUMNS)
+    want_cols, want = duck_rows(sql_text(name), oracle_dir, JSON_COLUMNS)
     assert cols == want_cols
     ok, detail = same_multiset(got, want)
     assert ok, detail
