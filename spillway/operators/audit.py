@@ -223,11 +223,27 @@ def first_time_actors(egress: DataFrame, since: dt.datetime | str) -> DataFrame:
     return per.where(F.col("first_event_time") >= start)
 
 
-def top_exporters(egress: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` callers with most egress events per category."""
+def top_exporters(egress: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``k`` callers with most egress events per category.
+
+    A category holds an unbounded number of callers, so ranking it in one
+    window would sort all of them in one task.  Callers are first ranked
+    within (category, hash bucket of the e-mail) and only each bucket's best
+    ``k`` survive; every overall top-``k`` caller is among its bucket's top
+    ``k``, so the final rank over at most ``buckets * k`` rows per category is
+    exact.
+    """
     counts = egress.groupBy("category", "email").agg(F.count(F.lit(1)).alias("events"))
-    w = Window.partitionBy("category").orderBy(F.col("events").desc(), F.col("email").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("events").desc(), F.col("email").asc()]
+    bucket = F.pmod(F.xxhash64("email"), F.lit(buckets))
+    local = Window.partitionBy("category", "_bucket").orderBy(*order)
+    survivors = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .where(F.col("_local") <= k)
+    )
+    w = Window.partitionBy("category").orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("category", "rank", "email", "events")
 
 
