@@ -12,6 +12,9 @@ LINE_SEPARATOR = r"\r\n|[\n\r\u000B\u000C\u001C\u001D\u001E\u0085\u2028\u2029]"
 # A cell boundary in exported notebook source, compared after trimming.
 CELL_MARKER = "# COMMAND ----------"
 
+# The single-character separators of the list above.
+SEPARATOR_CHARS = ("\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x85", "\u2028", "\u2029")
+
 # Prefix that exported non-Python cells carry on every line.
 MAGIC_PREFIX = "# MAGIC "
 
@@ -33,14 +36,26 @@ def split_lines(text: Column) -> Column:
     A separator at the very end starts no extra empty line and empty text has
     no lines, so the result agrees with the usual "split into lines" rule.
     """
-    body = F.regexp_replace(text, "(?:" + LINE_SEPARATOR + r")\z", "")
+    n = F.length(text)
+    body = (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), n - 2))
+        .when(text.substr(n, F.lit(1)).isin(*SEPARATOR_CHARS), text.substr(F.lit(1), n - 1))
+        .otherwise(text)
+    )
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, LINE_SEPARATOR, -1)
     )
 
 
 def is_cell_marker(line: Column) -> Column:
-    return unicode_trim(line) == F.lit(CELL_MARKER)
+    """A marker line once its edge white space is removed.
+
+    The plain substring test comes first so the trimming regex only runs on
+    the few lines that can be markers.
+    """
+    return F.when(line.contains(CELL_MARKER), unicode_trim(line) == F.lit(CELL_MARKER)).otherwise(
+        F.lit(False)
+    )
 
 
 def strip_magic(line: Column) -> Column:

@@ -115,12 +115,14 @@ def needs_spreading(sources: DataFrame, partitions: int | None = None) -> int:
 
     A source table stored in a few large row groups would scan in a handful
     of tasks, and one large source (up to ``max_bytes``) would keep a single
-    task busy with all of its lines.  Inputs that already have at least one
-    partition per core are left as they are and pay no shuffle.
+    task busy with all of its lines.  Batch inputs that already have at least
+    one partition per core are left as they are and pay no shuffle.
     """
-    if sources.isStreaming:
-        return 0
     want = partitions or sources.sparkSession.sparkContext.defaultParallelism
+    if sources.isStreaming:
+        # A micro-batch holds whatever sources arrived, often a few files in
+        # one partition; spread its lines so a batch uses every core.
+        return want
     return want if sources.rdd.getNumPartitions() < want else 0
 
 
