@@ -61,15 +61,18 @@ class ResumePoints:
     def get(self, surface: str) -> dt.datetime | None:
         """The stored point of one surface (one scalar to the driver).
 
-        Points this object recorded itself are answered without re-reading
-        the log.
+        A point read or recorded once is remembered, so repeated runs of one
+        job do not re-read the log; one store object is meant to be the only
+        writer of its log while it is in use.
         """
         if self._known is not None and surface in self._known:
             return self._known[surface]
         row = self.current().where(F.col("surface") == surface).select("last_event_time").first()
-        if row is None or row[0] is None:
-            return None
-        return as_utc(row[0])
+        point = None if row is None or row[0] is None else as_utc(row[0])
+        if self._known is None:
+            self._known = {}
+        self._known[surface] = point
+        return point
 
     def set(
         self, surface: str, last_event_time: dt.datetime, run_id: str, run_ts: dt.datetime | str

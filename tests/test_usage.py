@@ -89,3 +89,34 @@ def test_daily_plan_scans_log_once(spark):
     plan = U.api_usage_daily(audit_df(spark, usage_rows()), SINCE)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan ExistingRDD") + plan.count("FileScan") == 1
     assert "Window" in plan and "SortMergeJoin" not in plan
+
+
+def test_quantile_positions_on_real_log(spark, mid_dir):
+    import math
+    from collections import defaultdict
+
+    from spillway.sources.tables import read_table
+
+    audit = read_table(spark, mid_dir, "audit_log")
+    per_key = defaultdict(list)
+    for r in U.daily_counts(audit).collect():
+        per_key[(r.email, r.service_name, r.action_name)].append(r.call_count)
+    printed = defaultdict(list)
+    for r in U.count_quantiles(audit).collect():
+        printed[(r.email, r.service_name, r.action_name)].append(r)
+    assert sum(len(v) for v in printed.values()) == len(per_key)
+
+    def fits(row, counts):
+        n = len(counts)
+        if row.days != n:
+            return False
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            positions = [i + 1 for i, c in enumerate(counts) if c == value]
+            if not positions or min(abs(p - math.ceil(q * n)) for p in positions) > math.ceil(0.01 * n):
+                return False
+        return True
+
+    for (e, s, a), counts in per_key.items():
+        counts.sort()
+        key = ("unknown" if e is None else e, s or "", a or "")
+        assert any(fits(row, counts) for row in printed[key]), key
