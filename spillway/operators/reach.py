@@ -48,33 +48,41 @@ def external_reach(lineage: DataFrame, max_hops: int | None = None) -> DataFrame
     """Per table that reaches an exit: fewest hops and distinct external targets.
 
     ``min_hops`` is one plus the least number of edges followed before an
-    exit.  Each hop's new (table, path) pairs are written as one partition
-    of a table in the shared folder and read back, which cuts the plan (the
-    n-th hop does not re-plan the ones before it, and a lost executor only
-    repeats the current hop); the row count observed on that write ends the
-    search when a hop finds nothing new.  ``max_hops`` stops early only when
-    a caller asks for it; by default the search runs until no pair is new.
+    exit.  The search runs over (table, exit table) pairs rather than (table,
+    path) pairs: an exit table usually writes many paths, so each hop moves
+    that many times fewer rows, and the paths are joined in once at the end.
+    Each hop's new pairs are written as one partition of a table in the
+    shared folder and read back, which cuts the plan (the n-th hop does not
+    re-plan the ones before it, and a lost executor only repeats the current
+    hop); the row count observed on that write ends the search when a hop
+    finds nothing new.  ``max_hops`` stops early only when a caller asks for
+    it; by default the search runs until no pair is new.
     """
     spark = lineage.sparkSession
     work = new_work_dir(spark, "reach")
     table_edges(lineage).write.parquet(f"{work}/edges")
+    table_exits(lineage).write.parquet(f"{work}/exits")
     edges = spark.read.parquet(f"{work}/edges")
+    exits = spark.read.parquet(f"{work}/exits")
     found = f"{work}/pairs"
-    rows = _write_hop(table_exits(lineage), found, 1)
+    start = exits.select("table_name", F.col("table_name").alias("exit_table")).distinct()
+    rows = _write_hop(start, found, 1)
     hop = 1
     while rows and (max_hops is None or hop < max_hops):
         frontier = spark.read.parquet(f"{found}/hops={hop}")
-        known = spark.read.parquet(found).select("table_name", "path")
+        known = spark.read.parquet(found).select("table_name", "exit_table")
         step = (
             edges.join(frontier, edges["dst"] == frontier["table_name"])
-            .select(edges["src"].alias("table_name"), frontier["path"])
+            .select(edges["src"].alias("table_name"), frontier["exit_table"])
             .distinct()
         )
-        fresh = step.join(known, ["table_name", "path"], "left_anti")
+        fresh = step.join(known, ["table_name", "exit_table"], "left_anti")
         hop += 1
         rows = _write_hop(fresh, found, hop)
     pairs = spark.read.parquet(found)
-    return pairs.groupBy("table_name").agg(
+    targets = exits.select(F.col("table_name").alias("exit_table"), "path")
+    reached = pairs.join(targets, "exit_table")
+    return reached.groupBy("table_name").agg(
         F.min("hops").cast("int").alias("min_hops"),
         F.countDistinct("path").alias("external_targets"),
     )
