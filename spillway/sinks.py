@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,15 +115,19 @@ def _has_data_files(spark: SparkSession, path: str, fmt: str) -> bool:
 def latest(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     """Rows of the newest run per business key, repeats within that run kept.
 
-    The window partitions by the business key, so a hot key only holds the
-    rows of that one finding across runs.
+    The newest run time per key is an aggregation (combined map-side, so a
+    key repeated across many copies and runs shrinks before the shuffle),
+    then joined back on the key with null-safe equality.  Adaptive execution
+    broadcasts the per-key side when it is small and otherwise splits a hot
+    key's partition of the table side, so no single task holds a hot key's
+    rows.
     """
-    w = Window.partitionBy(*keys)
-    return (
-        df.withColumn("_newest", F.max("run_ts").over(w))
-        .where(F.col("run_ts") == F.col("_newest"))
-        .drop("_newest")
+    newest = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.max("run_ts").alias("_newest")
     )
+    cond = [df[k].eqNullSafe(newest[f"_k_{k}"]) for k in keys]
+    joined = df.join(newest, cond, "inner")
+    return joined.where(F.col("run_ts") == F.col("_newest")).select(*df.columns)
 
 
 def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> str | None:
