@@ -37,6 +37,14 @@ def decoded_text(content: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(content.cast("string")), F.lit(""))
 
 
+def as_bytes(sources: DataFrame) -> DataFrame:
+    """Sources whose ``content`` arrives as base64 text (as a workspace export
+    returns it) with the content decoded to bytes; binary content is kept."""
+    if dict(sources.dtypes).get("content") == "string":
+        return sources.withColumn("content", F.unbase64("content"))
+    return sources
+
+
 def _modified(col: str = "modified_at") -> Column:
     return epoch_millis_to_ts(F.col(col))
 
@@ -60,7 +68,7 @@ def load_sources(
     (unknown times are kept) whose decoded text is at most ``max_bytes``
     bytes of UTF-8.
     """
-    rows = sources.where(F.col("object_type") == NOTEBOOK).where(in_root(F.col("path"), root))
+    rows = as_bytes(sources).where(F.col("object_type") == NOTEBOOK).where(in_root(F.col("path"), root))
     rows = rows.where(~_unchanged(since))
     # Decoding with replacement never shortens text, so a source whose raw
     # bytes exceed the limit is oversized and need not be decoded.
@@ -283,6 +291,7 @@ def scan_status(
     failed (content present but unreadable), scanned.  Decoding replaces
     invalid bytes, so a present content never fails to decode.
     """
+    sources = as_bytes(sources)
     text = decoded_text(F.col("content"))
     status = (
         F.when(F.col("object_type") != NOTEBOOK, "not_notebook")

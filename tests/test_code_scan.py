@@ -222,3 +222,10 @@ def test_source_files_scan_equals_table_scan(spark, tmp_path, mid_dir):
     )
     assert from_files == from_table and sum(from_files.values()) > 0
     assert {r.language for r in files.collect()} == {"PYTHON"}
+
+
+def test_base64_content_equals_binary(spark):
+    rows, df = odd_sources(spark)
+    text = df.withColumn("content", F.base64("content"))
+    rules = [R.Rule(1, "requests_import", r"\bimport\s+requests\b", "http_client", "high")]
+    assert Counter(map(tuple, C.scan(text, rules).collect())) == Counter(map(tuple, C.scan(df, rules).collect()))
