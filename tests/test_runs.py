@@ -172,3 +172,19 @@ def test_network_stream_counts_repeats_once(spark, tmp_path, mid_dir):
     from spillway.operators.network import destination_summary
 
     assert multiset(S.destination_view(spark, sink)) == multiset(destination_summary(net))
+
+
+def test_code_stream_equals_batch_scan(spark, tmp_path, small_dir):
+    from spillway.operators import code_scan
+    from spillway.operators import rules as rule_ops
+
+    sources = read_table(spark, small_dir, "notebook_sources")
+    folder = tmp_path / "src" / "notebook_sources.parquet"
+    sources.repartition(3).write.parquet(str(folder))
+    rules = rule_ops.collect_rules(rule_ops.enabled(read_table(spark, small_dir, "egress_rules")))
+    sink, ckpt = str(tmp_path / "findings"), str(tmp_path / "ckpt")
+    for _ in range(2):  # the second start finds nothing new and must add nothing
+        stream = read_table_stream(spark, str(tmp_path / "src"), "notebook_sources", max_files_per_trigger=1)
+        S.write_rows(S.code_findings_stream(stream, rules), sink, ckpt).awaitTermination()
+    want = code_scan.scan(sources, rules, None)
+    assert multiset(spark.read.parquet(sink)) == multiset(want)
