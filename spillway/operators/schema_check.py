@@ -1,4 +1,4 @@
-"""Input contracts: the columns and types each surface reads."""
+"""Input requirements: the columns and types each surface reads."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A plain-Python model of the code scan, used as the brute-force reference."""
+"""A plain-Python model of the code scan, used as the brute-force check."""
 
 from __future__ import annotations
 

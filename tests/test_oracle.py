@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals that SQL run by DuckDB on the same tables."""
+"""Every report that has SQL stating its result equals that SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
