@@ -16,31 +16,49 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from .lineage import target_external
 
+# Stored layouts of the search's own files; given on read so that an empty
+# graph or search (no partition folders written) still reads as empty.
+GRAPH_SCHEMA = "a string, b string, kind string"
+PAIRS_SCHEMA = "table_name string, exit_table string, hops int"
 
-def table_edges(lineage: DataFrame) -> DataFrame:
-    """Distinct (src, dst) table edges; repeated rows add nothing to reach."""
-    return (
-        lineage.where(
-            F.col("source_table_full_name").isNotNull()
-            & F.col("target_table_full_name").isNotNull()
-        )
-        .select(
-            F.col("source_table_full_name").alias("src"),
-            F.col("target_table_full_name").alias("dst"),
-        )
-        .distinct()
+
+def graph_parts(lineage: DataFrame) -> DataFrame:
+    """Distinct table edges and table exits from one pass over the lineage.
+
+    Each row yields up to two records, tagged by ``kind``: an ``edge``
+    (src table, dst table) when both table names are set, and an ``exit``
+    (table, external target path) when a table writes an external path.
+    Repeated rows add nothing to reach, so the records are de-duplicated,
+    combined map-side before the one shuffle.
+    """
+    src = F.col("source_table_full_name")
+    edge = F.when(
+        src.isNotNull() & F.col("target_table_full_name").isNotNull(),
+        F.struct(
+            F.lit("edge").alias("kind"),
+            src.alias("a"),
+            F.col("target_table_full_name").alias("b"),
+        ),
     )
+    leaves = F.when(
+        src.isNotNull() & target_external(),
+        F.struct(F.lit("exit").alias("kind"), src.alias("a"), F.col("target_path").alias("b")),
+    )
+    parts = F.filter(F.array(edge, leaves), lambda x: x.isNotNull())
+    return lineage.select(F.inline(parts)).distinct()
 
 
-def table_exits(lineage: DataFrame) -> DataFrame:
-    """Distinct (table, external target path) pairs written directly by a table."""
-    return (
-        lineage.where(F.col("source_table_full_name").isNotNull() & target_external())
-        .select(
-            F.col("source_table_full_name").alias("table_name"),
-            F.col("target_path").alias("path"),
-        )
-        .distinct()
+def table_edges(parts: DataFrame) -> DataFrame:
+    """The (src, dst) table edges of ``graph_parts``."""
+    return parts.where(F.col("kind") == "edge").select(
+        F.col("a").alias("src"), F.col("b").alias("dst")
+    )
+
+
+def table_exits(parts: DataFrame) -> DataFrame:
+    """The (table, external target path) exits of ``graph_parts``."""
+    return parts.where(F.col("kind") == "exit").select(
+        F.col("a").alias("table_name"), F.col("b").alias("path")
     )
 
 
@@ -56,21 +74,22 @@ def external_reach(lineage: DataFrame, max_hops: int | None = None) -> DataFrame
     re-plan the ones before it, and a lost executor only repeats the current
     hop); the row count observed on that write ends the search when a hop
     finds nothing new.  ``max_hops`` stops early only when a caller asks for
-    it; by default the search runs until no pair is new.
+    it; by default the search runs until no pair is new.  The lineage table
+    itself is read once, for the edges and the exits together.
     """
     spark = lineage.sparkSession
     work = new_work_dir(spark, "reach")
-    table_edges(lineage).write.parquet(f"{work}/edges")
-    table_exits(lineage).write.parquet(f"{work}/exits")
-    edges = spark.read.parquet(f"{work}/edges")
-    exits = spark.read.parquet(f"{work}/exits")
+    graph_parts(lineage).write.partitionBy("kind").parquet(f"{work}/graph")
+    parts = spark.read.schema(GRAPH_SCHEMA).parquet(f"{work}/graph")
+    edges = table_edges(parts)
+    exits = table_exits(parts)
     found = f"{work}/pairs"
     start = exits.select("table_name", F.col("table_name").alias("exit_table")).distinct()
     rows = _write_hop(start, found, 1)
     hop = 1
     while rows and (max_hops is None or hop < max_hops):
         frontier = spark.read.parquet(f"{found}/hops={hop}")
-        known = spark.read.parquet(found).select("table_name", "exit_table")
+        known = spark.read.schema(PAIRS_SCHEMA).parquet(found).select("table_name", "exit_table")
         step = (
             edges.join(frontier, edges["dst"] == frontier["table_name"])
             .select(edges["src"].alias("table_name"), frontier["exit_table"])
@@ -79,7 +98,7 @@ def external_reach(lineage: DataFrame, max_hops: int | None = None) -> DataFrame
         fresh = step.join(known, ["table_name", "exit_table"], "left_anti")
         hop += 1
         rows = _write_hop(fresh, found, hop)
-    pairs = spark.read.parquet(found)
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(found)
     targets = exits.select(F.col("table_name").alias("exit_table"), "path")
     reached = pairs.join(targets, "exit_table")
     return reached.groupBy("table_name").agg(
