@@ -149,7 +149,7 @@ def rule_hits(line: Column, rules: list[Rule]) -> Column:
     """Array of the rules a line hits, in rule order, as structs."""
     hits = [
         F.when(
-            line.rlike(r.java_pattern),
+            r.matches(line),
             F.struct(
                 F.lit(r.rule_id).cast("int").alias("rule_id"),
                 F.lit(r.rule_name).alias("rule_name"),
@@ -349,6 +349,6 @@ def diff_findings(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 def pages_matching(pages: DataFrame, rule: Rule) -> DataFrame:
     """Pages whose url the rule's pattern matches somewhere."""
-    return pages.where(F.col("url").isNotNull() & F.col("url").rlike(rule.java_pattern)).select(
+    return pages.where(F.col("url").isNotNull() & rule.matches(F.col("url"))).select(
         "page_id", "url"
     )

@@ -9,10 +9,13 @@ accented host name is made of word characters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.literals import required_literals
+
 # A scan folds every rule into the plan as a literal pattern (compiled once
 # per task), so the catalogue must stay a catalogue, not a data set.
 MAX_RULES = 10_000
@@ -33,6 +36,20 @@ class Rule:
         """The pattern with Unicode word, space and boundary classes switched on."""
         return UNICODE_CLASSES + self.pattern
 
+    def matches(self, text: Column) -> Column:
+        """True where the pattern occurs in ``text``.
+
+        When every match must contain one of a few literal substrings, those
+        are tested first; the regular expression then runs only on text that
+        could match, and the result is the same.
+        """
+        found = text.rlike(self.java_pattern)
+        literals = required_literals(self.pattern)
+        if not literals:
+            return found
+        present = reduce(lambda a, b: a | b, [text.contains(s) for s in literals])
+        return present & found
+
 
 def enabled(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("enabled"))
