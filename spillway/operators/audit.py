@@ -105,6 +105,24 @@ def audit_by_category(egress: DataFrame) -> DataFrame:
     )
 
 
+def by_workspace(audit: DataFrame, since: dt.datetime | str | None) -> DataFrame:
+    """Egress events, distinct printed callers and time range per workspace and category.
+
+    A monitor that covers many workspaces shows where data leaves; the
+    grouping is combined map-side, so one busy workspace costs one partial
+    row per task and category.
+    """
+    rows = egress_rows(audit, since)
+    return rows.groupBy(
+        "workspace_id", category_of(F.col("action_name")).alias("category")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct(printed_email(F.col("user_identity.email"))).alias("principals"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
+
+
 def request_summaries(audit: DataFrame) -> DataFrame:
     """Every audit row's request parameters reduced to the kept keys as JSON."""
     return audit.select(

@@ -121,6 +121,32 @@ def destination_inventory(lineage: DataFrame) -> DataFrame:
     )
 
 
+def new_destinations(lineage: DataFrame, since: dt.datetime | str) -> DataFrame:
+    """External storage locations first read or written at or after ``since``.
+
+    A location seen for the first time is a new place data goes to or comes
+    from.  Its first contribution is the least (event_time, principal, kind)
+    over all of lineage; the counts cover contributions since the start.
+    Every aggregate combines map-side, so a location that holds a third of
+    all rows sends one partial row per task.
+    """
+    start = ts_lit(whole_second(since))
+    recent = F.col("event_time") >= start
+    first = F.struct("event_time", "principal", "kind")
+    sides = external_sides(lineage).select(
+        storage_location(F.col("path")).alias("location"), "kind", "event_time", "principal"
+    )
+    per = sides.groupBy("location").agg(
+        F.min("event_time").alias("first_seen"),
+        F.min_by("principal", first).alias("first_principal"),
+        F.min_by("kind", first).alias("first_kind"),
+        F.count_if(recent & (F.col("kind") == "read")).alias("reads_since"),
+        F.count_if(recent & (F.col("kind") == "write")).alias("writes_since"),
+        F.countDistinct(F.when(recent, F.col("principal"))).alias("principals_since"),
+    )
+    return per.where(F.col("first_seen") >= start)
+
+
 def by_entity(lineage: DataFrame, since: dt.datetime | str | None) -> DataFrame:
     """Jobs, notebooks, pipelines, dashboards and queries touching external paths."""
     rows = external_rows(lineage, since)

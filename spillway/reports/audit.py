@@ -35,6 +35,11 @@ def audit_by_category(spark: SparkSession, root: str, since=d.AUDIT_SINCE) -> Da
     return ops.audit_by_category(ops.audit_egress(_audit(spark, root), since))
 
 
+def egress_by_workspace(spark: SparkSession, root: str, since=d.AUDIT_SINCE) -> DataFrame:
+    """Egress events, distinct callers and time range per workspace and category."""
+    return ops.by_workspace(_audit(spark, root), since)
+
+
 def audit_request_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every audit call's request parameters reduced to the kept keys."""
     return ops.request_summaries(_audit(spark, root))

@@ -27,6 +27,9 @@ RUN_TS = NOW
 TREND_SINCE = dt.datetime(2026, 9, 1, tzinfo=UTC)
 # Start from which a principal's first egress counts as new.
 FIRST_TIME_SINCE = dt.datetime(2026, 10, 15, tzinfo=UTC)
+# Start from which an external storage location counts as new: the first week
+# of history is the set of known locations.
+NEW_DESTINATION_SINCE = dt.datetime(2026, 9, 8, tzinfo=UTC)
 TOP_K = 10
 RISK_K = 20
 HEAVY_PHI = 0.01

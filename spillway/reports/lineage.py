@@ -37,6 +37,11 @@ def external_destination_inventory(spark: SparkSession, root: str) -> DataFrame:
     return lineage.destination_inventory(_lineage(spark, root))
 
 
+def new_external_destinations(spark: SparkSession, root: str, since=d.NEW_DESTINATION_SINCE) -> DataFrame:
+    """External storage locations whose first read or write falls on or after the start."""
+    return lineage.new_destinations(_lineage(spark, root), since)
+
+
 def lineage_by_entity(spark: SparkSession, root: str, since=d.LINEAGE_SINCE) -> DataFrame:
     """Jobs, notebooks and other entities touching external paths."""
     return lineage.by_entity(_lineage(spark, root), since)

@@ -11,6 +11,7 @@ from .compare import duck_rows, same_multiset, spark_rows, sql_text
 REPORTS = {
     "audit_egress": audit.audit_egress,
     "audit_by_category": audit.audit_by_category,
+    "egress_by_workspace": audit.egress_by_workspace,
     "audit_request_summary": audit.audit_request_summary,
     "stamped_audit": audit.stamped_audit,
     "audit_quality_report": audit.audit_quality_report,
@@ -32,6 +33,7 @@ REPORTS = {
     "lineage_egress_strict_direction": lineage.lineage_egress_strict_direction,
     "lineage_by_direction": lineage.lineage_by_direction,
     "external_destination_inventory": lineage.external_destination_inventory,
+    "new_external_destinations": lineage.new_external_destinations,
     "lineage_by_entity": lineage.lineage_by_entity,
     "lineage_external_reach": lineage.lineage_external_reach,
     "credential_then_external_read": lineage.credential_then_external_read,
