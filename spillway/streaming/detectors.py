@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,14 +59,18 @@ def write_updates(stream: DataFrame, sink: str, checkpoint: str, once: bool = Tr
 
 
 def newest_per_group(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Each group's row from the newest batch that updated it (null keys match)."""
+    """Each group's row from the newest batch that updated it (null keys match).
+
+    An aggregation rather than a window over the batch log: ``max_by`` keeps
+    one row per group and combines map-side, so a group updated in every
+    batch sends one partial row per task and the log is never sorted.
+    """
     log = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys)
-    return (
-        log.withColumn("_newest", F.max(BATCH_COL).over(w))
-        .where(F.col(BATCH_COL) == F.col("_newest"))
-        .drop("_newest", BATCH_COL)
+    others = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), F.col(BATCH_COL)).alias("_row")
     )
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def audit_egress_stream(audit: DataFrame, since: dt.datetime | str) -> DataFrame:
@@ -106,14 +110,23 @@ def daily_counts_view(spark: SparkSession, sink: str) -> DataFrame:
     return rows.select("event_date", *printed_keys(), "call_count")
 
 
-def destination_updates(network: DataFrame) -> DataFrame:
+def destination_updates(network: DataFrame, copy_horizon: dt.timedelta | None = None) -> DataFrame:
     """Running per-destination summary; repeated deliveries count once.
 
-    Event ids seen so far are kept in the deduplication state (no watermark,
-    since a copy may arrive in any later batch).  Workspaces are kept as a
+    By default every event id seen so far stays in the deduplication state,
+    since a copy may arrive in any later batch.  ``copy_horizon`` bounds that
+    state for long-running streams: ids are kept only until the event-time
+    watermark passes them by the horizon, which is exact when every copy
+    arrives within the horizon of its event time.  Workspaces are kept as a
     set per destination, which is bounded by the number of workspaces.
     """
-    events = network.dropDuplicates(["event_id"])
+    if copy_horizon is None:
+        events = network.dropDuplicates(["event_id"])
+    else:
+        seconds = int(copy_horizon.total_seconds())
+        events = network.withWatermark("event_time", f"{seconds} seconds").dropDuplicatesWithinWatermark(
+            ["event_id"]
+        )
     return events.groupBy(F.lower("destination").alias("destination"), "destination_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("access_type") == "DROP").alias("drops"),
