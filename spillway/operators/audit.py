@@ -136,8 +136,9 @@ def dedup_events(audit: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per event id.
 
     Repeated deliveries are identical rows, so any copy may stay.  The
-    aggregation is partial per partition before the shuffle on the id, and
-    ids are near-unique, so no key is hot.
+    aggregation is partial per partition before the shuffle on the id, so
+    even an id delivered in a third of all rows sends at most one row per
+    task to the shuffle.
     """
     return audit.dropDuplicates([key])
 
