@@ -146,7 +146,8 @@ def spread_lines(lines: DataFrame, partitions: int) -> DataFrame:
 
 
 def rule_hits(line: Column, rules: list[Rule]) -> Column:
-    """Array of the rules a line hits, in rule order, as structs."""
+    """Array with one entry per rule, in rule order: the rule's struct where
+    the line hits it, else null."""
     hits = [
         F.when(
             r.matches(line),
@@ -163,17 +164,21 @@ def rule_hits(line: Column, rules: list[Rule]) -> Column:
         return F.array().cast(
             "array<struct<rule_id:int,rule_name:string,category:string,severity:string>>"
         )
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())
+    return F.array(*hits)
 
 
 def match_rules(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every (line, rule) pair where the rule's pattern occurs in the line.
 
-    Patterns are plan literals, so each is compiled once per task; a line is
-    tested against all rules in one projection and only hits are exploded.
+    Patterns are plan literals, so each is compiled once per task.  A line is
+    tested against all rules in one projection; the per-rule entries are
+    exploded and the misses dropped by a filter.  Both steps stay in generated
+    code, unlike a higher-order ``filter`` over the array, which is
+    interpreted and cost twice as much.
     """
     others = [c for c in lines.columns]
-    return lines.select(*others, F.explode(rule_hits(F.col("line"), rules)).alias("hit")).select(
+    exploded = lines.select(*others, F.explode(rule_hits(F.col("line"), rules)).alias("hit"))
+    return exploded.where(F.col("hit").isNotNull()).select(
         *others, "hit.rule_id", "hit.rule_name", "hit.category", "hit.severity"
     )
 

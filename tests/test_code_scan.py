@@ -168,6 +168,8 @@ def test_no_shuffle_before_matching_on_partitioned_input(spark, mid_dir):
     plan = C.match_rules(lines, rules)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    # Rule hits are exploded and filtered in generated code, not by an interpreted lambda.
+    assert "explode(filter(" not in plan
 
 
 def test_url_rule_pages(spark, mid_dir):
