@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -125,3 +126,29 @@ def test_partition_pruning(spark, tmp_path, mid_dir):
     plan = A.audit_egress(spark.read.parquet(path), SINCE)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-10-27" in plan
     assert "PushedFilters" in plan and "In(action_name" in plan
+
+
+def test_egress_by_workspace_groups_workspace_and_category(spark):
+    from spillway.operators.audit import by_workspace
+
+    rows = [
+        ("w1", "workspaceExport", "a@example.org", ts(2026, 10, 2, 1)),
+        ("w1", "workspaceExport", "", ts(2026, 10, 2, 2)),
+        ("w1", "workspaceExport", None, ts(2026, 10, 2, 3)),
+        ("w1", "getResults", "a@example.org", ts(2026, 10, 2, 4)),
+        ("w2", "workspaceExport", "b@example.org", ts(2026, 10, 3, 5)),
+        ("w2", "listTables", "b@example.org", ts(2026, 10, 3, 6)),  # not an egress action
+        ("w2", "workspaceExport", "b@example.org", ts(2026, 9, 30)),  # before the start
+    ]
+    df = spark.createDataFrame(
+        [(i, ws, act, {"email": em} if em is not None else None, t, t.date()) for i, (ws, act, em, t) in enumerate(rows)],
+        "event_id int, workspace_id string, action_name string, user_identity struct<email:string>, "
+        "event_time timestamp, event_date date",
+    )
+    got = {(r.workspace_id, r.category): r for r in by_workspace(df, ts(2026, 10, 1)).collect()}
+    assert set(got) == {("w1", "workspace_export"), ("w1", "result_download"), ("w2", "workspace_export")}
+    w1 = got[("w1", "workspace_export")]
+    assert (w1.events, w1.principals) == (3, 2)  # '' and null both print as 'unknown'
+    assert w1.first_event_time.replace(tzinfo=None) == dt.datetime(2026, 10, 2, 1)
+    assert w1.last_event_time.replace(tzinfo=None) == dt.datetime(2026, 10, 2, 3)
+    assert got[("w2", "workspace_export")].events == 1

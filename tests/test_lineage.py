@@ -103,3 +103,24 @@ def test_credential_pairs_match_brute_force(spark, mid_dir):
 
 
 L_CRED = {"generateTemporaryTableCredential", "generateTemporaryVolumeCredential", "getForeignCredentials"}
+
+
+def test_new_destinations_first_contribution_and_counts(spark):
+    since = ts(2026, 10, 1)
+    data = [
+        # s3://old is first seen before the start: known, not new.
+        lineage_row(ts(2026, 9, 20), st="PATH", sp="s3://old/a", tt="TABLE", ttn="c.s.t1"),
+        lineage_row(ts(2026, 10, 3), st="PATH", sp="s3://old/b", tt="TABLE", ttn="c.s.t1"),
+        # gs://new: two contributions in the same first instant; the lesser principal is first.
+        lineage_row(ts(2026, 10, 5), created_by="zed@example.org", st="TABLE", stn="c.s.t1", tt="PATH", tp="gs://new/x"),
+        lineage_row(ts(2026, 10, 5), created_by="amy@example.org", st="PATH", sp="gs://new/y", tt="TABLE", ttn="c.s.t2"),
+        lineage_row(ts(2026, 10, 6), created_by=None, st="PATH", sp="gs://new/z", tt="TABLE", ttn="c.s.t2"),
+        # Managed storage never counts.
+        lineage_row(ts(2026, 10, 7), st="PATH", sp="s3://m/__unitystorage/1", tt="TABLE", ttn="c.s.t3"),
+    ]
+    out = {r.location: r for r in L.new_destinations(lineage_df(spark, data), since).collect()}
+    assert set(out) == {"gs://new"}
+    new = out["gs://new"]
+    assert new.first_seen.replace(tzinfo=None) == dt.datetime(2026, 10, 5)
+    assert (new.first_principal, new.first_kind) == ("amy@example.org", "read")
+    assert (new.reads_since, new.writes_since, new.principals_since) == (2, 1, 3)
