@@ -77,10 +77,13 @@ class ResumePoints:
     def set(
         self, surface: str, last_event_time: dt.datetime, run_id: str, run_ts: dt.datetime | str
     ) -> None:
-        row = [(surface, as_utc(last_event_time), run_id, as_utc(run_ts))]
-        self.spark.createDataFrame(row, SCAN_STATE).coalesce(1).write.mode("append").parquet(
-            self.path
+        values = (surface, as_utc(last_event_time), run_id, as_utc(run_ts))
+        # One row built from literals in the JVM: a local Python list would be
+        # shipped to a Python worker just to decode it.
+        row = self.spark.range(1, numPartitions=1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(SCAN_STATE.fields, values)]
         )
+        row.write.mode("append").parquet(self.path)
         if self._known is None:
             self._known = {}
         self._known[surface] = as_utc(last_event_time)
