@@ -82,3 +82,46 @@ def test_literal_test_keeps_the_same_lines(spark, oracle_dir):
     row = lines.agg(*aggs).first()
     assert all(row[f"d{r.rule_id}"] == 0 for r in rules)
     assert sum(row[f"p{r.rule_id}"] for r in rules) > 0
+
+
+def _patterns():
+    from hypothesis import strategies as st
+
+    literal = st.sampled_from(["a", "b", "c", "ab", "ba", "abc", "a.", r"\."])
+    other = st.sampled_from([".", "[ab]", "[^a]", r"\s", r"\w", r"\b", "^", "$"])
+    atom = st.one_of(literal, literal, literal, other)
+
+    def grow(inner):
+        return st.one_of(
+            st.tuples(inner, inner).map("".join),
+            st.tuples(inner, inner, inner).map("".join),
+            st.tuples(inner, inner).map(lambda p: f"(?:{p[0]}|{p[1]})"),
+            inner.map(lambda p: f"(?:{p})?"),
+            inner.map(lambda p: f"(?:{p})*"),
+            inner.map(lambda p: f"(?:{p})+"),
+            inner.map(lambda p: f"(?:{p}){{1,3}}"),
+            inner.map(lambda p: f"(?:{p})+?"),
+            inner.map(lambda p: f"(?!{p})"),
+            inner.map(lambda p: f"({p})"),
+        )
+
+    return st.recursive(atom, grow, max_leaves=8)
+
+
+def test_literals_hold_on_generated_patterns():
+    """Every string a generated pattern matches contains one of its literals."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=1500, deadline=None, derandomize=True)
+    @given(_patterns(), st.lists(st.text(alphabet="abc.  ", max_size=10), min_size=1, max_size=20))
+    def check(pattern, texts):
+        literals = required_literals(pattern)
+        if not literals:
+            return
+        rx = re.compile(pattern)
+        for t in texts:
+            if rx.search(t):
+                assert any(s in t for s in literals), (pattern, t, literals)
+
+    check()
