@@ -123,6 +123,45 @@ def by_workspace(audit: DataFrame, since: dt.datetime | str | None) -> DataFrame
     )
 
 
+def dormant_returns(audit: DataFrame, min_days_since_last: int = 14) -> DataFrame:
+    """Principals whose first day back after a quiet stretch includes egress.
+
+    Activity is any audit row of a caller (e-mail neither null nor ''), by
+    ``event_date``.  A return is an active day at least
+    ``min_days_since_last`` days after the caller's previous active day; it
+    is reported when the caller made egress calls that day, with their count
+    and the first of them (least event time, then action).  Both sides are
+    aggregates with one row per caller and day, so the window over a caller's
+    days holds at most one row per day of history, however busy the caller.
+    """
+    email = F.col("user_identity.email")
+    known = audit.where(email.isNotNull() & (email != ""))
+    days = known.groupBy(email.alias("email"), F.col("event_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("_calls")
+    )
+    w = Window.partitionBy("email").orderBy("day")
+    gaps = days.select(
+        "email", "day", F.lag("day").over(w).alias("last_active_date")
+    ).where(F.datediff("day", "last_active_date") >= min_days_since_last)
+    egress = known.where(F.col("action_name").isin(*EGRESS_ACTIONS)).groupBy(
+        email.alias("email"), F.col("event_date").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("egress_events"),
+        F.min("event_time").alias("first_egress_time"),
+        F.min_by("action_name", F.struct("event_time", "action_name")).alias("first_egress_action"),
+    )
+    joined = gaps.join(egress, ["email", "day"])
+    return joined.select(
+        "email",
+        "last_active_date",
+        F.col("day").alias("return_date"),
+        F.datediff("day", "last_active_date").alias("days_since_last"),
+        "egress_events",
+        "first_egress_time",
+        "first_egress_action",
+    )
+
+
 def request_summaries(audit: DataFrame) -> DataFrame:
     """Every audit row's request parameters reduced to the kept keys as JSON."""
     return audit.select(

@@ -40,6 +40,11 @@ def egress_by_workspace(spark: SparkSession, root: str, since=d.AUDIT_SINCE) ->
     return ops.by_workspace(_audit(spark, root), since)
 
 
+def dormant_principal_egress(spark: SparkSession, root: str, min_days=d.DORMANT_DAYS) -> DataFrame:
+    """Callers whose first day back after a quiet stretch includes egress."""
+    return ops.dormant_returns(_audit(spark, root), min_days)
+
+
 def audit_request_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every audit call's request parameters reduced to the kept keys."""
     return ops.request_summaries(_audit(spark, root))

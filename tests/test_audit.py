@@ -152,3 +152,31 @@ def test_egress_by_workspace_groups_workspace_and_category(spark):
     assert w1.first_event_time.replace(tzinfo=None) == dt.datetime(2026, 10, 2, 1)
     assert w1.last_event_time.replace(tzinfo=None) == dt.datetime(2026, 10, 2, 3)
     assert got[("w2", "workspace_export")].events == 1
+
+
+def test_dormant_returns_boundary_and_egress_only(spark):
+    from spillway.operators.audit import dormant_returns
+
+    rows = [
+        # a: active 1 Oct, back 15 Oct (14 days) with two exports: reported.
+        audit_row("a1", ts(2026, 10, 1, 9), email="a@example.org", action="listTables"),
+        audit_row("a2", ts(2026, 10, 15, 8), email="a@example.org", action="getResults"),
+        audit_row("a3", ts(2026, 10, 15, 8), email="a@example.org", action="workspaceExport"),
+        # b: back after 13 days: too soon.
+        audit_row("b1", ts(2026, 10, 1, 9), email="b@example.org"),
+        audit_row("b2", ts(2026, 10, 14, 9), email="b@example.org"),
+        # c: back after 20 days but without egress that day; egress the next day is not a return.
+        audit_row("c1", ts(2026, 10, 1, 9), email="c@example.org"),
+        audit_row("c2", ts(2026, 10, 21, 9), email="c@example.org", action="listTables"),
+        audit_row("c3", ts(2026, 10, 22, 9), email="c@example.org"),
+        # '' callers are not attributed to anyone.
+        audit_row("d1", ts(2026, 10, 1, 9), email=""),
+        audit_row("d2", ts(2026, 10, 25, 9), email=""),
+    ]
+    got = dormant_returns(audit_df(spark, rows), 14).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.email, str(r.last_active_date), str(r.return_date), r.days_since_last) == (
+        "a@example.org", "2026-10-01", "2026-10-15", 14)
+    # Ties at the first instant go to the lesser action name.
+    assert (r.egress_events, r.first_egress_action) == (2, "getResults")
