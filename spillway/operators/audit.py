@@ -48,6 +48,32 @@ CREDENTIAL_ACTIONS = (
 PROBE_ACTIONS = tuple(a for a, c in EGRESS_ACTIONS.items() if c != "api_token_auth")
 
 
+# Egress actions in name order: an action's position breaks ties between
+# calls at the same instant.  Positions fit in the low four bits of a key.
+ACTIONS_BY_NAME = tuple(sorted(EGRESS_ACTIONS))
+_RANK_BITS = 4
+
+
+def first_call_key(time: Column, action: Column) -> Column:
+    """A long ordering egress calls by (event time, action name).
+
+    The first call of a group is then a plain ``min`` over longs, which
+    aggregates in a hash table with a fixed-width buffer; ``min_by`` over a
+    struct would sort every partition instead.  Only for egress actions.
+    """
+    rank = F.array_position(F.array(*[F.lit(a) for a in ACTIONS_BY_NAME]), action) - 1
+    return F.shiftleft(F.unix_micros(time), _RANK_BITS) + rank
+
+
+def first_call_time(key: Column) -> Column:
+    return F.timestamp_micros(F.shiftright(key, _RANK_BITS))
+
+
+def first_call_action(key: Column) -> Column:
+    rank = key.bitwiseAND((1 << _RANK_BITS) - 1).cast("int")
+    return F.element_at(F.array(*[F.lit(a) for a in ACTIONS_BY_NAME]), rank + 1)
+
+
 def category_of(action: Column) -> Column:
     """Egress category of an action name (exact match), else 'other'."""
     pairs = [F.lit(x) for kv in EGRESS_ACTIONS.items() for x in kv]
@@ -130,35 +156,32 @@ def dormant_returns(audit: DataFrame, min_days_since_last: int = 14) -> DataFram
     ``event_date``.  A return is an active day at least
     ``min_days_since_last`` days after the caller's previous active day; it
     is reported when the caller made egress calls that day, with their count
-    and the first of them (least event time, then action).  Both sides are
-    aggregates with one row per caller and day, so the window over a caller's
-    days holds at most one row per day of history, however busy the caller.
+    and the first of them (least event time, then action).  One scan and one
+    aggregate per caller and day carry the egress figures as conditional
+    aggregates (combined map-side), and the window over a caller's days holds
+    at most one row per day of history, however busy the caller.  The egress
+    filter sits above the window, which must see every active day.
     """
     email = F.col("user_identity.email")
+    is_egress = F.col("action_name").isin(*EGRESS_ACTIONS)
     known = audit.where(email.isNotNull() & (email != ""))
+    first = F.when(is_egress, first_call_key(F.col("event_time"), F.col("action_name")))
     days = known.groupBy(email.alias("email"), F.col("event_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("_calls")
+        F.count_if(is_egress).alias("egress_events"),
+        F.min(first).alias("_first"),
     )
     w = Window.partitionBy("email").orderBy("day")
-    gaps = days.select(
-        "email", "day", F.lag("day").over(w).alias("last_active_date")
-    ).where(F.datediff("day", "last_active_date") >= min_days_since_last)
-    egress = known.where(F.col("action_name").isin(*EGRESS_ACTIONS)).groupBy(
-        email.alias("email"), F.col("event_date").alias("day")
-    ).agg(
-        F.count(F.lit(1)).alias("egress_events"),
-        F.min("event_time").alias("first_egress_time"),
-        F.min_by("action_name", F.struct("event_time", "action_name")).alias("first_egress_action"),
-    )
-    joined = gaps.join(egress, ["email", "day"])
-    return joined.select(
+    with_last = days.select("*", F.lag("day").over(w).alias("last_active_date"))
+    gap = F.datediff("day", "last_active_date")
+    returns = with_last.where((gap >= min_days_since_last) & (F.col("egress_events") > 0))
+    return returns.select(
         "email",
         "last_active_date",
         F.col("day").alias("return_date"),
-        F.datediff("day", "last_active_date").alias("days_since_last"),
+        gap.alias("days_since_last"),
         "egress_events",
-        "first_egress_time",
-        "first_egress_action",
+        first_call_time(F.col("_first")).alias("first_egress_time"),
+        first_call_action(F.col("_first")).alias("first_egress_action"),
     )
 
 
@@ -273,12 +296,15 @@ def first_time_actors(egress: DataFrame, since: dt.datetime | str) -> DataFrame:
     start = ts_lit(as_utc(since))
     per = egress.groupBy("email").agg(
         F.min("event_time").alias("first_event_time"),
-        F.min_by("action_name", F.struct("event_time", "action_name")).alias(
-            "first_action_name"
-        ),
+        F.min(first_call_key(F.col("event_time"), F.col("action_name"))).alias("_first"),
         F.count_if(F.col("event_time") >= start).alias("events_since"),
     )
-    return per.where(F.col("first_event_time") >= start)
+    return per.where(F.col("first_event_time") >= start).select(
+        "email",
+        "first_event_time",
+        first_call_action(F.col("_first")).alias("first_action_name"),
+        "events_since",
+    )
 
 
 def top_exporters(egress: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:

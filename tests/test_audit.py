@@ -180,3 +180,22 @@ def test_dormant_returns_boundary_and_egress_only(spark):
         "a@example.org", "2026-10-01", "2026-10-15", 14)
     # Ties at the first instant go to the lesser action name.
     assert (r.egress_events, r.first_egress_action) == (2, "getResults")
+
+
+def test_first_call_key_orders_and_round_trips(spark):
+    from spillway.operators.audit import ACTIONS_BY_NAME, first_call_action, first_call_key, first_call_time
+
+    calls = [
+        (dt.datetime(2026, 10, 5, 8, 0, 0, 123456, tzinfo=dt.timezone.utc), "workspaceExport"),
+        (dt.datetime(2026, 10, 5, 8, 0, 0, 123456, tzinfo=dt.timezone.utc), "getResults"),  # same instant
+        (dt.datetime(2026, 10, 5, 8, 0, 0, 123457, tzinfo=dt.timezone.utc), "createDownloadUrl"),
+        (dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), "tokenLogin"),  # before 1970
+    ]
+    df = spark.createDataFrame(calls, "t timestamp, a string")
+    keyed = df.select("t", "a", first_call_key(F.col("t"), F.col("a")).alias("k"))
+    back = keyed.select("t", "a", "k", first_call_time(F.col("k")).alias("t2"), first_call_action(F.col("k")).alias("a2"))
+    rows = back.collect()
+    assert all(r.t == r.t2 and r.a == r.a2 for r in rows)
+    by_key = [(r.t, r.a) for r in sorted(rows, key=lambda r: r.k)]
+    assert by_key == sorted((r.t, r.a) for r in rows)
+    assert list(ACTIONS_BY_NAME) == sorted(A.EGRESS_ACTIONS)
