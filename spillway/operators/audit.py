@@ -331,6 +331,54 @@ def top_exporters(egress: DataFrame, k: int = 10, buckets: int = 64) -> DataFram
     return ranked.where(F.col("rank") <= k).select("category", "rank", "email", "events")
 
 
+def egress_sessions(egress: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Bursts of egress per printed caller: calls at most ``gap`` apart form one session.
+
+    Calls are first combined per caller and time bucket of width ``gap``
+    (first and last time, count, categories as a bit mask), map-side, so a
+    caller holding a third of all calls adds one row per bucket of history
+    rather than one per call.  Two calls in one bucket are less than ``gap``
+    apart, so sessions found over the buckets equal those over the calls.
+    The window over a caller's buckets and the grouping into sessions share
+    one shuffle on the caller.
+    """
+    width = int(gap.total_seconds() * 1_000_000)
+    if width <= 0:
+        raise ValueError("gap must be positive")
+    micros = F.unix_micros("event_time")
+    bits = [F.lit(x) for i, c in enumerate(CATEGORIES) for x in (c, 1 << i)]
+    bit = F.coalesce(F.create_map(*bits)[F.col("category")], F.lit(0)).cast("long")
+    buckets = egress.groupBy("email", F.floor(micros / F.lit(width)).alias("_b")).agg(
+        F.min("event_time").alias("_start"),
+        F.max("event_time").alias("_end"),
+        F.count(F.lit(1)).alias("_events"),
+        F.bit_or(bit).alias("_cats"),
+    )
+    w = Window.partitionBy("email").orderBy("_b")
+    flagged = buckets.select(
+        "*",
+        F.when(
+            F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(w)) <= width, 0
+        ).otherwise(1).alias("_new"),
+    )
+    numbered = flagged.select(
+        "*", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_session")
+    )
+    sessions = numbered.groupBy("email", "_session").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.bit_or("_cats").alias("_cats"),
+    )
+    return sessions.select(
+        "email",
+        "session_start",
+        "session_end",
+        F.col("events").cast("long").alias("events"),
+        F.bit_count("_cats").cast("long").alias("categories"),
+    )
+
+
 def daily_trend(egress: DataFrame) -> DataFrame:
     """Egress events and distinct printed callers per UTC day and category."""
     return egress.groupBy(utc_date("event_time").alias("day"), "category").agg(

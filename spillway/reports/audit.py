@@ -35,6 +35,11 @@ def audit_by_category(spark: SparkSession, root: str, since=d.AUDIT_SINCE) -> Da
     return ops.audit_by_category(ops.audit_egress(_audit(spark, root), since))
 
 
+def egress_sessions(spark: SparkSession, root: str, since=d.LINEAGE_SINCE, gap=d.SESSION_GAP) -> DataFrame:
+    """Bursts of egress calls per caller: calls at most the gap apart form one session."""
+    return ops.egress_sessions(ops.audit_egress(_audit(spark, root), since), gap)
+
+
 def egress_by_workspace(spark: SparkSession, root: str, since=d.AUDIT_SINCE) -> DataFrame:
     """Egress events, distinct callers and time range per workspace and category."""
     return ops.by_workspace(_audit(spark, root), since)

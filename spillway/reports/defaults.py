@@ -30,6 +30,8 @@ FIRST_TIME_SINCE = dt.datetime(2026, 10, 15, tzinfo=UTC)
 # Start from which an external storage location counts as new: the first week
 # of history is the set of known locations.
 NEW_DESTINATION_SINCE = dt.datetime(2026, 9, 8, tzinfo=UTC)
+# Longest pause between two egress calls of one session.
+SESSION_GAP = dt.timedelta(minutes=30)
 # Days since a caller's previous activity after which egress counts as a dormant return.
 DORMANT_DAYS = 14
 TOP_K = 10

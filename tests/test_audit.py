@@ -199,3 +199,31 @@ def test_first_call_key_orders_and_round_trips(spark):
     by_key = [(r.t, r.a) for r in sorted(rows, key=lambda r: r.k)]
     assert by_key == sorted((r.t, r.a) for r in rows)
     assert list(ACTIONS_BY_NAME) == sorted(A.EGRESS_ACTIONS)
+
+
+def test_egress_sessions_split_at_the_gap(spark):
+    from spillway.operators.audit import audit_egress, egress_sessions
+
+    base = ts(2026, 10, 5, 9, 55)
+    step = dt.timedelta(minutes=30)
+    rows = [
+        # a: a chain of calls exactly 30 minutes apart crossing several buckets: one session.
+        audit_row("a1", base, email="a@example.org"),
+        audit_row("a2", base + step, email="a@example.org", action="getResults"),
+        audit_row("a3", base + 2 * step, email="a@example.org", action="tokenLogin"),
+        # then a pause of 30 minutes and one microsecond: a new session.
+        audit_row("a4", base + 3 * step + dt.timedelta(microseconds=1), email="a@example.org"),
+        # b: two calls in the same instant, and a null caller printed as unknown.
+        audit_row("b1", base, email="b@example.org"),
+        audit_row("b2", base, email="b@example.org"),
+        audit_row("u1", base, email=None),
+    ]
+    out = egress_sessions(audit_egress(audit_df(spark, rows), None), step).collect()
+    got = sorted((r.email, r.session_start.replace(tzinfo=None), r.events, r.categories) for r in out)
+    naive = base.replace(tzinfo=None)
+    assert got == [
+        ("a@example.org", naive, 3, 3),
+        ("a@example.org", naive + 3 * step + dt.timedelta(microseconds=1), 1, 1),
+        ("b@example.org", naive, 2, 1),
+        ("unknown", naive, 1, 1),
+    ]

@@ -12,6 +12,7 @@ REPORTS = {
     "audit_egress": audit.audit_egress,
     "audit_by_category": audit.audit_by_category,
     "egress_by_workspace": audit.egress_by_workspace,
+    "egress_sessions": audit.egress_sessions,
     "dormant_principal_egress": audit.dormant_principal_egress,
     "audit_request_summary": audit.audit_request_summary,
     "stamped_audit": audit.stamped_audit,
