@@ -71,7 +71,8 @@ def first_call_time(key: Column) -> Column:
 
 def first_call_action(key: Column) -> Column:
     rank = key.bitwiseAND((1 << _RANK_BITS) - 1).cast("int")
-    return F.element_at(F.array(*[F.lit(a) for a in ACTIONS_BY_NAME]), rank + 1)
+    # Null, not an error, for a key that no egress action made.
+    return F.try_element_at(F.array(*[F.lit(a) for a in ACTIONS_BY_NAME]), rank + 1)
 
 
 def category_of(action: Column) -> Column:
