@@ -59,10 +59,11 @@ def first_call_key(time: Column, action: Column) -> Column:
 
     The first call of a group is then a plain ``min`` over longs, which
     aggregates in a hash table with a fixed-width buffer; ``min_by`` over a
-    struct would sort every partition instead.  Only for egress actions.
+    struct would sort every partition instead.  Null for any other action,
+    so ``min`` skips it.
     """
     rank = F.array_position(F.array(*[F.lit(a) for a in ACTIONS_BY_NAME]), action) - 1
-    return F.shiftleft(F.unix_micros(time), _RANK_BITS) + rank
+    return F.when(rank >= 0, F.shiftleft(F.unix_micros(time), _RANK_BITS) + rank)
 
 
 def first_call_time(key: Column) -> Column:

@@ -199,6 +199,8 @@ def test_first_call_key_orders_and_round_trips(spark):
     by_key = [(r.t, r.a) for r in sorted(rows, key=lambda r: r.k)]
     assert by_key == sorted((r.t, r.a) for r in rows)
     assert list(ACTIONS_BY_NAME) == sorted(A.EGRESS_ACTIONS)
+    other = df.select(first_call_key(F.col("t"), F.lit("listTables")).alias("k")).first()
+    assert other.k is None
 
 
 def test_egress_sessions_split_at_the_gap(spark):
