@@ -67,3 +67,15 @@ def test_time_bounds_reach_the_scan(spark, mid_dir):
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "event_date" in scan and "event_time" in scan and "In(action_name" in scan
     assert "request_params" in scan and "response" not in scan.split("ReadSchema")[-1]
+
+
+@pytest.mark.parametrize("report", [audit.first_time_egress_actors, audit.dormant_principal_egress, audit.egress_sessions])
+def test_first_call_and_session_aggregates_hash(spark, mid_dir, report):
+    plan = plan_of(report(spark, mid_dir))
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_sessions_share_the_window_shuffle(spark, mid_dir):
+    plan = plan_of(audit.egress_sessions(spark, mid_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
