@@ -56,6 +56,9 @@ class RunConfig:
     csv_dir: str | None = None
     fmt: str = "parquet"
     lateness: dt.timedelta = dt.timedelta(0)
+    # When set, findings go to catalog tables of this database instead of
+    # folders under ``warehouse``.
+    database: str | None = None
 
 
 @dataclass
@@ -81,12 +84,18 @@ def _write(
     since: dt.datetime | None,
 ) -> SurfaceResult:
     batch = sinks.stamp_run(rows, table, cfg.run_id, cfg.run_ts)
-    result = sinks.append(batch, cfg.warehouse, table, time_col=time_col, fmt=cfg.fmt)
+    if cfg.database:
+        result = sinks.append_to_catalog(batch, cfg.database, table, time_col=time_col, fmt=cfg.fmt)
+    else:
+        result = sinks.append(batch, cfg.warehouse, table, time_col=time_col, fmt=cfg.fmt)
     point = to_point(result.max_time) if result.rows and result.max_time is not None else None
     if point is not None:
         store.set(surface, point, cfg.run_id, cfg.run_ts)
     if cfg.csv_dir and result.rows:
-        written = run_rows(spark, cfg.warehouse, table, cfg.run_id, cfg.fmt)
+        if cfg.database:
+            written = spark.table(f"`{cfg.database}`.`{table}`").where(F.col("run_id") == cfg.run_id)
+        else:
+            written = run_rows(spark, cfg.warehouse, table, cfg.run_id, cfg.fmt)
         sinks.write_csv_mirror(written, cfg.csv_dir, table, cfg.run_id)
     return SurfaceResult(surface, table, result.rows, None, since, point)
 

@@ -42,6 +42,7 @@ def parse_args(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--run-id", default=None)
     p.add_argument("--lookback-days", type=int, default=2)
     p.add_argument("--csv-dir", default=None, help="write a CSV copy of each surface's rows here")
+    p.add_argument("--database", default=None, help="append findings to catalog tables of this database instead")
     return p.parse_args(argv)
 
 
@@ -69,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         full_scan=args.full_scan,
         lookback_days=args.lookback_days,
         csv_dir=args.csv_dir,
+        database=args.database,
     )
     results = jobs.run_surfaces(spark, inputs, cfg, ResumePoints(spark, args.state), surfaces)
     jobs.summary(spark, results).show(truncate=False)

@@ -97,6 +97,36 @@ def append(
     return AppendResult(rows, values.get("max_time"), path)
 
 
+def append_to_catalog(
+    df: DataFrame,
+    database: str,
+    table: str,
+    time_col: str | None = None,
+    fmt: str = "parquet",
+) -> AppendResult:
+    """Append a stamped batch to the catalog table ``database.table``.
+
+    The database and the table are created when missing (an empty batch
+    still creates the table with its schema); rows written and the newest
+    time come from an ``Observation`` on the write, as for folder tables.
+    Batches carry the table's fixed schema, so appends line up by name.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    name = f"`{database}`.`{table}`"
+    obs = Observation(f"append_{database}_{table}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if time_col:
+        metrics.append(F.max(time_col).alias("max_time"))
+    observed = df.observe(obs, *metrics)
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        observed.select(*spark.table(name).columns).write.insertInto(name)
+    else:
+        observed.write.mode("append").format(fmt).saveAsTable(name)
+    values = obs.get
+    return AppendResult(int(values.get("rows", 0) or 0), values.get("max_time"), name)
+
+
 def read_back(spark: SparkSession, warehouse: str, table: str, fmt: str = "parquet") -> DataFrame:
     """A table's whole contents; columns added by later batches read null earlier."""
     return spark.read.format(fmt).option("mergeSchema", "true").load(table_path(warehouse, table))

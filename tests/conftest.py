@@ -34,6 +34,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", f"{work}/catalog")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

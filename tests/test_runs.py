@@ -203,3 +203,28 @@ def test_code_stream_equals_batch_scan(spark, tmp_path, small_dir):
         S.write_rows(S.code_findings_stream(stream, rules), sink, ckpt).awaitTermination()
     want = code_scan.scan(sources, rules, None)
     assert multiset(spark.read.parquet(sink)) == multiset(want)
+
+
+def test_jobs_append_to_catalog_tables(spark, tmp_path, small_dir):
+    """Two runs into catalog tables equal the same runs into folder tables."""
+    ins = jobs.Inputs(audit=read_table(spark, small_dir, "audit_log"), lineage=read_table(spark, small_dir, "table_lineage"))
+    counts = {}
+    for mode in ("catalog", "folders"):
+        store = ResumePoints(spark, str(tmp_path / f"state-{mode}"))
+        for run_id, now in (("r1", ts(2026, 10, 28)), ("r2", ts(2026, 11, 1))):
+            cfg = jobs.RunConfig(
+                warehouse=str(tmp_path / "wh"), run_id=run_id, run_ts=now, now=now,
+                database="monitoring_test" if mode == "catalog" else None,
+            )
+            jobs.run_surfaces(spark, ins, cfg, store, ["audit", "lineage"])
+        if mode == "catalog":
+            tables = {t: spark.table(f"monitoring_test.{t}") for t in ("egress_audit_events", "egress_lineage")}
+        else:
+            tables = {t: sinks.read_back(spark, str(tmp_path / "wh"), t) for t in ("egress_audit_events", "egress_lineage")}
+        counts[mode] = {t: multiset(df) for t, df in tables.items()}
+    assert counts["catalog"] == counts["folders"]
+    assert sum(len(v) for v in counts["catalog"].values()) > 0
+    # An empty batch still creates its table.
+    empty = sinks.stamp_run(spark.table("monitoring_test.egress_audit_events").limit(0), "egress_audit_events", "r3", ts(2026, 11, 2))
+    res = sinks.append_to_catalog(empty, "monitoring_test", "egress_audit_events_empty", time_col="event_time")
+    assert res.rows == 0 and spark.catalog.tableExists("monitoring_test.egress_audit_events_empty")
