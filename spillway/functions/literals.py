@@ -28,8 +28,10 @@ except ImportError:
 # the pattern itself.
 MAX_LITERALS = 16
 
-# Escapes whose meaning differs between Java and Python patterns.
-_UNSURE = ("\\v", "\\Q", "\\E")
+# Escapes whose meaning differs between Java and Python patterns: \v is a
+# class in Java, \Q...\E quotes in Java, and octal \0 takes up to three
+# more digits in Java but two in Python.
+_UNSURE = ("\\v", "\\Q", "\\E", "\\0")
 
 # Inline flags for case-insensitive or free-spacing patterns.
 _FLAGS = re.compile(r"\(\?[a-zA-Z]*[ixX]")
