@@ -29,9 +29,10 @@ except ImportError:
 MAX_LITERALS = 16
 
 # Escapes whose meaning differs between Java and Python patterns: \v is a
-# class in Java, \Q...\E quotes in Java, and octal \0 takes up to three
-# more digits in Java but two in Python.
-_UNSURE = ("\\v", "\\Q", "\\E", "\\0")
+# class in Java, \Q...\E quotes in Java, octal \0 takes up to three more
+# digits in Java but two in Python, and \b{g} is a grapheme boundary in Java
+# but a boundary and the literal text {g} in Python.
+_UNSURE = ("\\v", "\\Q", "\\E", "\\0", "\\b{")
 
 # Inline flags for case-insensitive or free-spacing patterns.
 _FLAGS = re.compile(r"\(\?[a-zA-Z]*[ixX]")

@@ -42,6 +42,7 @@ def test_literals_of_plain_patterns(pattern, want):
         r"\Qa.b\E",  # Java quoting
         r"a\vb",  # \v is a class in Java, a character in Python
         r"x\0101y",  # Java reads octal 101 ('A'), Python octal 10 and a '1'
+        r"\b{g}abc",  # a grapheme boundary in Java, literal text in Python
         r"a|b*",  # one alternative needs nothing
         r"(unclosed",
         r"\w+",
