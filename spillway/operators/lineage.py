@@ -127,24 +127,44 @@ def new_destinations(lineage: DataFrame, since: dt.datetime | str) -> DataFrame:
     A location seen for the first time is a new place data goes to or comes
     from.  Its first contribution is the least (event_time, principal, kind)
     over all of lineage; the counts cover contributions since the start.
-    Every aggregate combines map-side, so a location that holds a third of
-    all rows sends one partial row per task.
+
+    Two stages: per (location, principal) a hash aggregate keeps the first
+    (time, kind) as one long (microseconds shifted left one bit, plus one
+    for a write, so a read sorts first) and the counts since the start; per
+    location the first principal is then picked among those few rows and
+    the principals since the start are the rows with any recent side.  A
+    location holding a third of all rows is split over its principals in
+    the first stage and combined map-side.
     """
     start = ts_lit(whole_second(since))
     recent = F.col("event_time") >= start
-    first = F.struct("event_time", "principal", "kind")
+    is_write = F.col("kind") == "write"
     sides = external_sides(lineage).select(
         storage_location(F.col("path")).alias("location"), "kind", "event_time", "principal"
     )
-    per = sides.groupBy("location").agg(
-        F.min("event_time").alias("first_seen"),
-        F.min_by("principal", first).alias("first_principal"),
-        F.min_by("kind", first).alias("first_kind"),
-        F.count_if(recent & (F.col("kind") == "read")).alias("reads_since"),
-        F.count_if(recent & (F.col("kind") == "write")).alias("writes_since"),
-        F.countDistinct(F.when(recent, F.col("principal"))).alias("principals_since"),
+    first = F.shiftleft(F.unix_micros("event_time"), 1) + is_write.cast("long")
+    per_principal = sides.groupBy("location", "principal").agg(
+        F.min(first).alias("_first"),
+        F.count_if(recent & ~is_write).alias("_reads"),
+        F.count_if(recent & is_write).alias("_writes"),
+    )
+    per = per_principal.groupBy("location").agg(
+        F.min("_first").alias("_first"),
+        F.min_by("principal", F.struct("_first", "principal")).alias("first_principal"),
+        F.sum("_reads").alias("reads_since"),
+        F.sum("_writes").alias("writes_since"),
+        F.count_if((F.col("_reads") + F.col("_writes")) > 0).alias("principals_since"),
+    )
+    located = per.select(
+        "location",
+        F.timestamp_micros(F.shiftright("_first", 1)).alias("first_seen"),
+        "first_principal",
+        F.when(F.col("_first").bitwiseAND(1) == 1, "write").otherwise("read").alias("first_kind"),
+        F.col("reads_since").cast("long").alias("reads_since"),
+        F.col("writes_since").cast("long").alias("writes_since"),
+        "principals_since",
     )
-    return per.where(F.col("first_seen") >= start)
+    return located.where(F.col("first_seen") >= start)
 
 
 def by_entity(lineage: DataFrame, since: dt.datetime | str | None) -> DataFrame:
