@@ -16,7 +16,7 @@ from spillway.sources.tables import read_table, read_table_stream
 from spillway.state import ResumePoints, current_points, resolve_since
 from spillway.streaming import detectors as S
 
-from .builders import audit_df, audit_row, ts
+from .builders import ts
 
 UTC = dt.timezone.utc
 
