@@ -79,3 +79,15 @@ def test_first_call_and_session_aggregates_hash(spark, mid_dir, report):
 def test_sessions_share_the_window_shuffle(spark, mid_dir):
     plan = plan_of(audit.egress_sessions(spark, mid_dir))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_report_command_writes_a_report(spark, tmp_path, small_dir):
+    from spillway.reports.__main__ import available, main
+
+    names = available()
+    assert {"audit_egress", "egress_sessions", "code_findings", "monitor_run_all"} <= set(names)
+    assert "setup" not in names and "inputs" not in names and "environment_probe" not in names
+    out = str(tmp_path / "sessions")
+    assert main(["egress_sessions", "--tables", small_dir, "--out", out], spark=spark) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == audit.egress_sessions(spark, small_dir).count()
