@@ -165,11 +165,14 @@ def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> st
 
     The caller passes the rows as written (read back from the table), so the
     mirror never recomputes the detector.  Returns the folder written, or None.
+    The single file is written by one task after a shuffle (``repartition(1)``,
+    not ``coalesce(1)``), so the stage that produces the rows keeps its
+    parallelism and only the finished rows meet in the writer.
     """
     out = f"{csv_dir.rstrip('/')}/{table}/{run_id}"
     try:
         (
-            df.coalesce(1)
+            df.repartition(1)
             .write.mode("overwrite")
             .option("header", True)
             .option("timestampFormat", ISO_TIMESTAMP)
@@ -191,10 +194,14 @@ def read_csv_mirror(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def write_json_export(df: DataFrame, out_dir: str, table: str, run_id: str) -> str:
-    """One JSON-lines file per run with every key present and ISO times."""
+    """One JSON-lines file per run with every key present and ISO times.
+
+    As for the CSV mirror, one writer task receives the rows through a shuffle,
+    so the plan feeding it (a code scan, say) still runs over all cores.
+    """
     out = f"{out_dir.rstrip('/')}/{table}/{run_id}"
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("overwrite")
         .option("ignoreNullFields", False)
         .option("timestampFormat", ISO_TIMESTAMP)
