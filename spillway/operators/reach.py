@@ -44,8 +44,10 @@ def graph_parts(lineage: DataFrame) -> DataFrame:
         src.isNotNull() & target_external(),
         F.struct(F.lit("exit").alias("kind"), src.alias("a"), F.col("target_path").alias("b")),
     )
-    parts = F.filter(F.array(edge, leaves), lambda x: x.isNotNull())
-    return lineage.select(F.inline(parts)).distinct()
+    # inline turns a null element into a row of nulls, dropped by the kind
+    # test; this stays in generated code, where a lambda filter would not.
+    records = lineage.select(F.inline(F.array(edge, leaves)))
+    return records.where(F.col("kind").isNotNull()).distinct()
 
 
 def table_edges(parts: DataFrame) -> DataFrame:
