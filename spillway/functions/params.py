@@ -31,6 +31,9 @@ def summarize_params(params: Column, keys: tuple[str, ...] = KEPT_PARAM_KEYS) ->
 def parse_params(text: Column) -> Column:
     """JSON object text to ``map<string,string>``; anything else is null.
 
-    Non-string values become their JSON text and JSON null stays null.
+    Non-string values become their JSON text and JSON null stays null.  The text is read as the
+    only element of a list, since the parser ignores what follows a complete value.
     """
-    return F.from_json(text, "map<string,string>")
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])

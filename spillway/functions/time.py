@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 MICROS_PER_DAY = 86_400_000_000
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def as_utc(value: dt.datetime | dt.date | str | None) -> dt.datetime | None:
@@ -25,6 +26,15 @@ def as_utc(value: dt.datetime | dt.date | str | None) -> dt.datetime | None:
     return value.astimezone(UTC)
 
 
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """The UTC time of epoch microseconds.
+
+    Spark hands timestamps to Python in the local zone of the process, so times that
+    leave a DataFrame are fetched as microseconds instead.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
+
+
 def as_date(value: dt.datetime | dt.date | str) -> dt.date:
     """The UTC calendar date of a start given as date, datetime or text."""
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -58,8 +68,11 @@ def utc_midnight(col: Column | str) -> Column:
 
 
 def epoch_millis_to_ts(col: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp; null or 0 mean unknown (null)."""
+    """Epoch milliseconds to a timestamp; null, 0 and values no timestamp can hold give null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull() | (c == 0), F.lit(None).cast("timestamp")).otherwise(
-        F.timestamp_millis(c)
-    )
+    return F.when(c != 0, millis_to_ts(c))
+
+
+def millis_to_ts(millis: Column) -> Column:
+    """Epoch milliseconds to a timestamp, null outside the range of timestamps."""
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))

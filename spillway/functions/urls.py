@@ -11,8 +11,9 @@ INTERNAL_HOSTS = ("localhost", "127.0.0.1", "databricks.com", "azuredatabricks.n
 INTERNAL_DOMAIN_SUFFIXES = (".databricks.com", ".azuredatabricks.net")
 
 # A link starts at http:// or https:// (exact case); its host runs to the first
-# '/', ':', '?', '#', white space, quote, ')', ']' or '>'.
-LINK_HOST = r"(?U)https?://([^/:?#\s'\"`)\]>]*)"
+# '/', ':', '?', '#', white space, quote, ')', ']' or '>'.  Looking ahead leaves
+# a link inside another's host to be found as well.
+LINK_HOST = r"(?U)https?://(?=([^/:?#\s'\"`)\]>]*))"
 
 # Managed table storage marker in SQL LIKE syntax; '_' matches any character.
 MANAGED_STORAGE_LIKE = "%__unitystorage%"

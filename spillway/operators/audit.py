@@ -262,16 +262,16 @@ def service_action_cube(audit: DataFrame, since_date: dt.date) -> DataFrame:
     )
 
 
-def approx_distinct_callers(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct callers per day, service and action (HyperLogLog++).
+def approx_distinct_callers(audit: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct callers per day, service and action (HyperLogLog sketches).
 
-    ``rsd`` 0.01 keeps the estimate well inside 5 % of the exact count while
-    each group's sketch stays a few kilobytes, whatever the log size.
+    2^14 buckets keep the estimate well inside 5 % of the exact count; the sketch lists a small
+    group's callers themselves, so collisions do not distort it.
     """
     email = F.col("user_identity.email")
     caller = F.when(email != "", email)
     return audit.groupBy("event_date", "service_name", "action_name").agg(
-        F.approx_count_distinct(caller, rsd).cast("double").alias("callers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(caller, log_buckets)).cast("double").alias("callers_estimate")
     )
 
 

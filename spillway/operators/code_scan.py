@@ -118,30 +118,14 @@ def explode_lines(inventory: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def needs_spreading(sources: DataFrame, partitions: int | None = None) -> int:
-    """Partition count to spread scan work over, or 0 when the input suffices.
-
-    A source table stored in a few large row groups would scan in a handful
-    of tasks, and one large source (up to ``max_bytes``) would keep a single
-    task busy with all of its lines.  Batch inputs that already have at least
-    one partition per core are left as they are and pay no shuffle.
-    """
-    want = partitions or sources.sparkSession.sparkContext.defaultParallelism
-    if sources.isStreaming:
-        # A micro-batch holds whatever sources arrived, often a few files in
-        # one partition; spread its lines so a batch uses every core.
-        return want
-    return want if sources.rdd.getNumPartitions() < want else 0
-
-
-def spread_lines(lines: DataFrame, partitions: int) -> DataFrame:
-    """Hash lines of all sources over ``partitions`` tasks before matching.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal the lines of all sources out over the shuffle partitions before matching.
 
     Hashing on (object_id, line_no) splits a large source across tasks and is
     deterministic, so a retried task sees the same rows.
     """
-    if partitions <= 0:
-        return lines
+    spark = lines.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return lines.repartition(partitions, "object_id", "line_no")
 
 
@@ -196,7 +180,7 @@ def scan(
     rule_list = rules if isinstance(rules, list) else collect_rules(rules)
     inventory = load_sources(sources, since, max_bytes, root)
     lines = explode_lines(inventory, keep=("path", "language", "modified_at"))
-    lines = spread_lines(lines, needs_spreading(sources))
+    lines = spread_lines(lines)
     hits = match_rules(lines, rule_list)
     cols = [
         "path",

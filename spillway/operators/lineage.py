@@ -149,13 +149,12 @@ def new_destinations(lineage: DataFrame, since: dt.datetime | str) -> DataFrame:
         F.count_if(recent & is_write).alias("_writes"),
     )
     per = per_principal.groupBy("location").agg(
-        F.min("_first").alias("_first"),
-        F.min_by("principal", F.struct("_first", "principal")).alias("first_principal"),
+        F.min(F.struct(F.shiftright("_first", 1).alias("at"), "principal", "_first")).alias("_earliest"),
         F.sum("_reads").alias("reads_since"),
         F.sum("_writes").alias("writes_since"),
         F.count_if((F.col("_reads") + F.col("_writes")) > 0).alias("principals_since"),
     )
-    located = per.select(
+    located = per.select("*", "_earliest._first", F.col("_earliest.principal").alias("first_principal")).select(
         "location",
         F.timestamp_micros(F.shiftright("_first", 1)).alias("first_seen"),
         "first_principal",

@@ -59,6 +59,8 @@ class RunConfig:
     # When set, findings go to catalog tables of this database instead of
     # folders under ``warehouse``.
     database: str | None = None
+    # Workspace folder that the code scan is limited to.
+    scan_root: str = "/"
 
 
 @dataclass
@@ -134,7 +136,7 @@ def run_notebooks(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: Re
     since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
     rules = rule_ops.enabled(inputs.rules)
     sources = require_columns(inputs.sources, "notebook_sources")
-    rows = code_scan.scan(sources, rules, since, cfg.max_bytes, cfg.snippet_chars)
+    rows = code_scan.scan(sources, rules, since, cfg.max_bytes, cfg.snippet_chars, root=cfg.scan_root)
     return _write(
         spark, cfg, store, "notebooks", "egress_notebook_findings", rows, "modified_at", _as_point, since
     )
@@ -153,6 +155,7 @@ SURFACE_JOBS: dict[str, Callable[..., SurfaceResult]] = {
     "audit": run_audit,
     "api_usage": run_api_usage,
     "lineage": run_lineage,
+    "outbound_network": run_network,
 }
 
 SURFACE_TABLES = {
@@ -165,15 +168,15 @@ SURFACE_TABLES = {
 
 
 def choose_surfaces(names: list[str] | tuple[str, ...] | None) -> list[str]:
-    """Validate surface names before anything runs; empty means all four."""
+    """Validate surface names before anything runs; empty means the four that every platform has."""
     if not names:
         return list(SURFACE_ORDER)
     unknown = [n for n in names if n not in SURFACE_JOBS]
     if unknown:
         raise ValueError(
-            f"unknown surface(s) {', '.join(unknown)}; valid surfaces: {', '.join(SURFACE_ORDER)}"
+            f"unknown surface(s) {', '.join(unknown)}; valid surfaces: {', '.join(SURFACE_JOBS)}"
         )
-    return [s for s in SURFACE_ORDER if s in names]
+    return [s for s in SURFACE_JOBS if s in names]
 
 
 def run_surfaces(

@@ -33,10 +33,13 @@ from .state import ResumePoints
 
 def parse_args(argv: list[str] | None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="spillway.run", description=__doc__.splitlines()[0])
-    p.add_argument("--tables", required=True, help="folder holding the monitored tables")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding the monitored tables")
+    source.add_argument("--source-database", help="catalog database holding the monitored tables")
     p.add_argument("--warehouse", required=True, help="folder of the output tables")
     p.add_argument("--state", required=True, help="resume-point table folder")
-    p.add_argument("--surfaces", nargs="*", default=[], help=f"subset of {', '.join(jobs.SURFACE_ORDER)}")
+    p.add_argument("--surfaces", nargs="*", default=[], help=f"subset of {', '.join(jobs.SURFACE_JOBS)}")
+    p.add_argument("--scan-root", default="/", help="limit the code scan to this workspace folder")
     p.add_argument("--full-scan", action="store_true", help="ignore stored resume points")
     p.add_argument("--now", default=None, help="run time (ISO, UTC); default: current time")
     p.add_argument("--run-id", default=None)
@@ -53,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     now = as_utc(args.now) if args.now else dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
     def optional(name: str):
+        if args.source_database:
+            full = f"{args.source_database}.{name}"
+            return spark.table(full) if spark.catalog.tableExists(full) else None
         return read_table(spark, args.tables, name) if path_exists(spark, table_path(args.tables, name)) else None
 
     inputs = jobs.Inputs(
@@ -65,12 +71,13 @@ def main(argv: list[str] | None = None) -> int:
     cfg = jobs.RunConfig(
         warehouse=args.warehouse,
         run_id=args.run_id or uuid.uuid4().hex,
-        run_ts=now,
+        run_ts=dt.datetime.now(dt.timezone.utc),  # a rerun for the same ``now`` is the newer run
         now=now,
         full_scan=args.full_scan,
         lookback_days=args.lookback_days,
         csv_dir=args.csv_dir,
         database=args.database,
+        scan_root=args.scan_root,
     )
     results = jobs.run_surfaces(spark, inputs, cfg, ResumePoints(spark, args.state), surfaces)
     jobs.summary(spark, results).show(truncate=False)

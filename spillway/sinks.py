@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .functions.time import ts_lit
+from .functions.time import MICROS_PER_DAY, from_micros, ts_lit
 from .schemas import TABLES, stamped
 from .sources.tables import path_exists
 
@@ -24,6 +24,17 @@ log = logging.getLogger(__name__)
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Text comes back as written: padding, quotes and line breaks kept, null told from ''.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": ISO_TIMESTAMP,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
+}
+
 # Business key of each table: rows with equal keys from different runs are
 # the same finding reported twice.
 BUSINESS_KEYS: dict[str, tuple[str, ...]] = {
@@ -68,6 +79,13 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def _newest(df: DataFrame, time_col: str) -> Column:
+    """The greatest time or date of a column as epoch microseconds."""
+    if isinstance(df.schema[time_col].dataType, T.DateType):
+        return (F.max(F.unix_date(time_col)).cast("long") * MICROS_PER_DAY).alias("max_time")
+    return F.max(F.unix_micros(time_col)).alias("max_time")
+
+
 def append(
     df: DataFrame,
     warehouse: str,
@@ -86,7 +104,7 @@ def append(
     obs = Observation(f"append_{table}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if time_col:
-        metrics.append(F.max(time_col).alias("max_time"))
+        metrics.append(_newest(df, time_col))
     observed = df.observe(obs, *metrics)
     observed.write.mode("append").format(fmt).option("mergeSchema", "true").save(path)
     values = obs.get
@@ -94,7 +112,7 @@ def append(
     if rows == 0 and not _has_data_files(spark, path, fmt):
         empty = spark.createDataFrame([], df.schema)
         empty.coalesce(1).write.mode("append").format(fmt).save(path)
-    return AppendResult(rows, values.get("max_time"), path)
+    return AppendResult(rows, from_micros(values.get("max_time")), path)
 
 
 def append_to_catalog(
@@ -109,7 +127,8 @@ def append_to_catalog(
     The database and the table are created when missing (an empty batch
     still creates the table with its schema); rows written and the newest
     time come from an ``Observation`` on the write, as for folder tables.
-    Batches carry the table's fixed schema, so appends line up by name.
+    Columns line up by name; a column that the table lacks is added to it, and one that
+    the batch lacks is null.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -117,14 +136,20 @@ def append_to_catalog(
     obs = Observation(f"append_{database}_{table}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if time_col:
-        metrics.append(F.max(time_col).alias("max_time"))
+        metrics.append(_newest(df, time_col))
     observed = df.observe(obs, *metrics)
     if spark.catalog.tableExists(f"{database}.{table}"):
-        observed.select(*spark.table(name).columns).write.insertInto(name)
+        there = spark.table(name).columns
+        added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in there]
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        observed.select(
+            *(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(name).schema)
+        ).write.insertInto(name)
     else:
         observed.write.mode("append").format(fmt).saveAsTable(name)
     values = obs.get
-    return AppendResult(int(values.get("rows", 0) or 0), values.get("max_time"), name)
+    return AppendResult(int(values.get("rows", 0) or 0), from_micros(values.get("max_time")), name)
 
 
 def read_back(spark: SparkSession, warehouse: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -174,8 +199,7 @@ def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> st
         (
             df.repartition(1)
             .write.mode("overwrite")
-            .option("header", True)
-            .option("timestampFormat", ISO_TIMESTAMP)
+            .options(**CSV_OPTIONS)
             .csv(out)
         )
         return out
@@ -187,8 +211,7 @@ def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> st
 def read_csv_mirror(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return (
         spark.read.schema(stamped(TABLES[table]))
-        .option("header", True)
-        .option("timestampFormat", ISO_TIMESTAMP)
+        .options(**CSV_OPTIONS)
         .csv(folder)
     )
 
@@ -213,10 +236,10 @@ def write_json_export(df: DataFrame, out_dir: str, table: str, run_id: str) -> s
 def write_json_observed(df: DataFrame, out_dir: str, table: str, run_id: str) -> tuple[int, object]:
     """``write_json_export`` that also returns rows written and newest event time."""
     obs = Observation(f"json_{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("max_time"))
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), _newest(df, "event_time"))
     write_json_export(observed, out_dir, table, run_id)
     values = obs.get
-    return int(values.get("rows", 0) or 0), values.get("max_time")
+    return int(values.get("rows", 0) or 0), from_micros(values.get("max_time"))
 
 
 def read_json_export(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.time import as_utc, whole_second
+from .functions.time import as_utc, from_micros, whole_second
 from .schemas import SCAN_STATE
 from .sources.tables import path_exists
 
@@ -25,13 +25,9 @@ CODE_SURFACE = "notebooks"
 
 def current_points(log: DataFrame) -> DataFrame:
     """The current row of each surface in a state log."""
-    w = Window.partitionBy("surface").orderBy(
-        F.col("run_ts").desc(), F.col("last_event_time").desc_nulls_last()
-    )
-    return (
-        log.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select("surface", "last_event_time", "run_id", "run_ts")
+    newest = F.max(F.struct("run_ts", "last_event_time", "run_id")).alias("_newest")
+    return log.groupBy("surface").agg(newest).select(
+        "surface", "_newest.last_event_time", "_newest.run_id", "_newest.run_ts"
     )
 
 
@@ -67,8 +63,8 @@ class ResumePoints:
         """
         if self._known is not None and surface in self._known:
             return self._known[surface]
-        row = self.current().where(F.col("surface") == surface).select("last_event_time").first()
-        point = None if row is None or row[0] is None else as_utc(row[0])
+        row = self.current().where(F.col("surface") == surface).select(F.unix_micros("last_event_time")).first()
+        point = None if row is None else from_micros(row[0])
         if self._known is None:
             self._known = {}
         self._known[surface] = point

@@ -110,23 +110,14 @@ def daily_counts_view(spark: SparkSession, sink: str) -> DataFrame:
     return rows.select("event_date", *printed_keys(), "call_count")
 
 
-def destination_updates(network: DataFrame, copy_horizon: dt.timedelta | None = None) -> DataFrame:
+def destination_updates(network: DataFrame) -> DataFrame:
     """Running per-destination summary; repeated deliveries count once.
 
-    By default every event id seen so far stays in the deduplication state,
-    since a copy may arrive in any later batch.  ``copy_horizon`` bounds that
-    state for long-running streams: ids are kept only until the event-time
-    watermark passes them by the horizon, which is exact when every copy
-    arrives within the horizon of its event time.  Workspaces are kept as a
-    set per destination, which is bounded by the number of workspaces.
+    Every event id seen stays in the deduplication state, since a copy or a late first
+    delivery may arrive in any later batch.  Workspaces are kept as a set per
+    destination, which is bounded by the number of workspaces.
     """
-    if copy_horizon is None:
-        events = network.dropDuplicates(["event_id"])
-    else:
-        seconds = int(copy_horizon.total_seconds())
-        events = network.withWatermark("event_time", f"{seconds} seconds").dropDuplicatesWithinWatermark(
-            ["event_id"]
-        )
+    events = network.dropDuplicates(["event_id"])
     return events.groupBy(F.lower("destination").alias("destination"), "destination_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("access_type") == "DROP").alias("drops"),

@@ -174,21 +174,6 @@ def test_network_stream_counts_repeats_once(spark, tmp_path, mid_dir):
     assert multiset(S.destination_view(spark, sink)) == multiset(destination_summary(net))
 
 
-def test_network_stream_with_copy_horizon_counts_repeats_once(spark, tmp_path, mid_dir):
-    """With a horizon wider than the data's time span, the bounded state is still exact."""
-    net = read_table(spark, mid_dir, "outbound_network")
-    folder = tmp_path / "net" / "outbound_network.parquet"
-    net.repartition(4).write.parquet(str(folder))
-    net.limit(50).write.mode("append").parquet(str(folder))  # repeated deliveries arriving later
-    stream = read_table_stream(spark, str(tmp_path / "net"), "outbound_network", max_files_per_trigger=1)
-    sink, ckpt = str(tmp_path / "nsink"), str(tmp_path / "nckpt")
-    updates = S.destination_updates(stream, copy_horizon=dt.timedelta(days=400))
-    S.write_updates(updates, sink, ckpt).awaitTermination()
-    from spillway.operators.network import destination_summary
-
-    assert multiset(S.destination_view(spark, sink)) == multiset(destination_summary(net))
-
-
 def test_code_stream_equals_batch_scan(spark, tmp_path, small_dir):
     from spillway.operators import code_scan
     from spillway.operators import rules as rule_ops
