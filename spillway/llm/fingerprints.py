@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from spillway.llm.utf8 import slices, text_bytes
+from spillway.llm.utf8 import slices, text_bytes, use_text_batches
 
 LEAST, NORMAL, MOST = 32, 64, 1024
 STRICT_BITS, LENIENT_BITS = 7, 4
@@ -85,6 +85,7 @@ def add_fingerprints(
     beside them.  A null text counts as empty.  Equal texts have equal fingerprints; a
     fingerprint is Base64 of 6 bytes for each distinct chunk.
     """
+    use_text_batches(rows.sparkSession)
     sources = list(dict.fromkeys([*texts.values(), *(x for p in pairs.values() for x in p)]))
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

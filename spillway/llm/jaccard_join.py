@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spillway.llm.components import connected_components
 from spillway.llm.shingles import shingle_sets
-from spillway.llm.utf8 import mix
+from spillway.llm.utf8 import mix, use_text_batches
 from spillway.session import new_work_dir
 
 #: Most documents in one half of a search block; larger groups are searched block against block.
@@ -266,6 +266,7 @@ def jaccard_groups(
     """
     if not 8 * num > 5 * den or num > den:
         raise ValueError("the similarity must lie above 5/8 and not above 1")
+    use_text_batches(documents.sparkSession)
     spark, rule = documents.sparkSession, Similarity(num, den)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_work_dir(spark, "jaccard")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spillway.llm.dom import BlockTree, attribute_words
 from spillway.llm.starter_pages import starter_pages
+from spillway.llm.utf8 import use_text_batches
 
 
 def _signs(tree: BlockTree, node: int) -> list[str]:
@@ -120,6 +121,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None) -> DataF
     are joined in page order by a line feed.  A null or empty page has an empty text.  Without a
     ``model``, one is trained on the starter pages.  Existing columns of these names are replaced.
     """
+    use_text_batches(pages.sparkSession)
     model = model or train(starter_pages())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,9 +8,11 @@ can still decompress the file as a whole.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 from urllib.parse import urlparse
@@ -21,7 +23,9 @@ import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from spillway.llm.utf8 import use_text_batches
 from spillway.llm.word_cache import encode_words
 from spillway.session import new_work_dir
 
@@ -41,6 +45,38 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+def _cut(word: str) -> tuple[str, ...]:
+    """A comma or full stop after a letter or digit is a token of its own."""
+    return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalnum() else (word,)
+
+
+class WordEncoder:
+    """Ids of single words, packed with an array type code.
+
+    Words of letters only are encoded as one text and told apart by the ``suffix`` that the
+    vocabulary puts at word ends, which costs less than encoding each alone.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str | None, code: str) -> None:
+        self.tokenizer, self.code = tokenizer, code
+        self.last = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last[[i for t, i in tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+        known: dict[str, bytes] = {}
+        if len(ends) == len(plain):
+            packed, width = ids.astype(self.code).tobytes(), array(self.code).itemsize
+            known = {w: packed[a * width : b * width] for w, a, b in zip(plain, [0, *ends], ends, strict=False)}
+        rest = [w for w in words if w not in known]
+        alone = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(rest, alone, strict=True))
+        return [known[w] for w in words]
+
+
 class TokenWriter:
     """Writes documents' ids to an open file; ``width`` is the number of bytes for an id."""
 
@@ -108,23 +144,23 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
     """Encode every whole ``text`` and write the ids, ascending by doc_id over all files.
 
     ``tokenizer_path`` is read by the driver and defaults to ``word_bpe_49k.json`` in the folder
-    TOKENIZER_DIR names; it must split at spaces and line feeds.  ``end_id`` ends each
+    TOKENIZER_DIR names; it must split at spaces, line feeds and
+    between letters and punctuation.  ``end_id`` ends each
     document.  A null text has this id only; rows without a doc_id are left out; rows that repeat
     one are written side by side.  Returns one row per file: path, first_id, n_docs and n_tokens.  A task
     that runs again writes a new file, and only files in this list count.
     """
+    use_text_batches(documents.sparkSession)
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         context = documents.sparkSession.sparkContext
         tokenizer_json, memory = context.broadcast(f.read()), context.broadcast({})  # memory: each worker process fills its own copy
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         known = memory.value
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        kind = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        encode = lambda words: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        end = np.array([end_id], kind).tobytes()
+        code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+        encode = WordEncoder(tokenizer, json.loads(tokenizer_json.value)["model"].get("end_of_word_suffix"), code)
+        end = array(code, [end_id]).tobytes()
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:
@@ -132,9 +168,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
         system, path = file_system(f"{folder}/{uuid.uuid4().hex}.tokens")
         system.create_dir(os.path.dirname(path), recursive=True)
         with system.open_output_stream(path) as out:
-            writer = TokenWriter(out, np.dtype(kind).itemsize)
+            writer = TokenWriter(out, len(end))
             for batch in (b for part in ([first], batches) for b in part):
-                texts = encode_words(batch.column("text").to_pylist(), lambda t: t.replace("\n", " ").split(" "), known, encode)
+                texts = encode_words(batch.column("text").to_pylist(), lambda t: t.replace("\n", " ").split(" "), known, encode, _cut)
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                     writer.add(doc_id, ids + end)
             writer.finish()

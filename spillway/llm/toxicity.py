@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.llm.labelled import held_out, sample_per_label
-from spillway.llm.utf8 import LETTERS, slices, text_bytes, word_hashes, word_spans
+from spillway.llm.utf8 import LETTERS, slices, text_bytes, use_text_batches, word_hashes, word_spans
 
 HASH_BITS = 20
 PREFIX_BYTES = 4
@@ -80,9 +80,8 @@ def train(
     texts: pa.Array, toxic: np.ndarray, *, most_terms: int = 512, factors: int = 4, steps: int = 250
 ) -> FactorModel:
     """Fit by gradient descent on the log loss, toxic and other texts weighing the same in sum."""
-    found = [(row + first, term) for first, _, row, term in _terms(texts)]
-    row, term = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found, strict=True) if found else ((), ())))
-    pairs = np.unique(row.astype(np.int64) << HASH_BITS | term)
+    pairs = [np.unique((row + first) << HASH_BITS | term) for first, _, row, term in _terms(texts)]
+    pairs = np.concatenate([np.empty(0, np.int64), *pairs])
     row, term = pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
     chosen = _select(row, term, toxic, most_terms)
     x = np.zeros((len(texts), len(chosen)), np.float32)
@@ -93,15 +92,16 @@ def train(
     mean, spread = [v * 0 for v in values], [v * 0 for v in values]
     for step in range(1, steps + 1):
         w, v, b = values
-        inner = x @ v
-        total = b + x @ w + 0.5 * (inner**2 - x @ v**2).sum(1)
+        sums = x @ np.c_[w, v, v**2]
+        inner = sums[:, 1 : factors + 1]
+        total = b + sums[:, 0] + 0.5 * (inner**2 - sums[:, factors + 1 :]).sum(1)
         error = weight * (1 / (1 + np.exp(-total.clip(-50, 50))) - toxic)
-        on = x.T @ error
-        slopes = [on + 1e-5 * w, x.T @ (error[:, None] * inner) - on[:, None] * v + 3e-3 * v, error.sum()]
+        seen = x.T @ np.c_[error, error[:, None] * inner].astype(np.float32)
+        slopes = [seen[:, 0] + 1e-5 * w, seen[:, 1:] - seen[:, :1] * v + 3e-3 * v, error.sum()]
         for k, slope in enumerate(slopes):
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             spread[k] = 0.99 * spread[k] + 0.01 * slope**2
-            values[k] = values[k] - 0.1 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)
+            values[k] = values[k] - np.float32(0.1) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)
     return FactorModel(chosen, values[0].astype(float), values[1].astype(float), float(values[2]))
 
 
@@ -134,6 +134,7 @@ def score(documents: DataFrame, model: FactorModel) -> DataFrame:
                 names=[*batch.schema.names, "toxic_score", "toxic_pred"],
             )
 
+    use_text_batches(documents.sparkSession)
     documents = documents.drop("toxic_score", "toxic_pred")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(predict, f"{fields}, toxic_score double, toxic_pred int")

@@ -6,6 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows that Spark hands to Python at once; its default is made for narrow rows, not for whole texts.
+BATCH_ROWS = 2000
 
 #: Bytes handled at once, so that the arrays beside the text stay small; a longer text goes alone.
 SLICE_BYTES = 4 << 20
@@ -24,6 +28,11 @@ LETTERS = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
+def use_text_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to a size that keeps Python workers small with long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 #: Words a worker process remembers between batches and tasks.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
+
+#: Characters whose words are held at once; a longer text goes alone.
+CHUNK_CHARS = 1 << 22
+
+
+def _chunks(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
+    first, held = 0, 0
+    for k, text in enumerate(texts):
+        held += len(text or "")
+        if held >= CHUNK_CHARS:
+            yield texts[first : k + 1]
+            first, held = k + 1, 0
+    yield texts[first:]
 
 
 def encode_words(
-    texts: Sequence[str | None], split: Callable[[str], list[str]], known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]
-) -> list[bytes]:
-    """Join the codes of each text's words; ``encode`` is asked once for the words not yet ``known``."""
-    words = [split(t) if t else [] for t in texts]
-    new = list({w for row in words for w in row if w not in known})
-    codes = dict(zip(new, encode(new), strict=True)) if new else {}
-    if len(known) + len(codes) <= MOST_WORDS:
-        known.update(codes)
-        return [b"".join(map(known.__getitem__, row)) for row in words]
-    return [b"".join([known.get(w) or codes.get(w, b"") for w in row]) for row in words]
+    texts: Sequence[str | None],
+    split: Callable[[str], list[str]],
+    known: dict[str, bytes],
+    encode: Callable[[list[str]], list[bytes]],
+    cut: Callable[[str], tuple[str, ...]] = lambda word: (word,),
+) -> Iterator[bytes]:
+    """Join the codes of each text's words.
+
+    ``cut`` splits a word into parts that are encoded alone, and ``encode`` is asked once for the
+    parts not yet ``known``.
+    """
+    for chunk in _chunks(texts):
+        words = [split(t) if t else [] for t in chunk]
+        parts = {w: cut(w) for w in set().union(*words).difference(known)}
+        new = list({p for ps in parts.values() for p in ps}.difference(known))
+        codes = dict(zip(new, encode(new), strict=True)) if new else {}
+        if len(known) + len(codes) <= MOST_WORDS:
+            known.update(codes)
+        for word, ps in parts.items():
+            if len(ps) > 1:
+                codes[word] = b"".join([codes[p] if p in codes else known[p] for p in ps])
+        for row in words:
+            yield b"".join([codes[w] if w in codes else known[w] for w in row])
