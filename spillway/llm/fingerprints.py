@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from spillway.llm.utf8 import slices, text_bytes, use_text_batches
 
 LEAST, NORMAL, MOST = 32, 64, 1024
-STRICT_BITS, LENIENT_BITS = 7, 4
+STRICT_BITS, LENIENT_BITS = 6, 4
 
 _GEAR = np.random.default_rng(64).integers(0, 2**32, 256, dtype=np.uint32)
 _CHUNK = np.dtype([("digest", "<u4"), ("length", "<u2")])
