@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import ts_lit, whole_second
@@ -176,3 +176,39 @@ def by_entity(lineage: DataFrame, since: dt.datetime | str | None) -> DataFrame:
         F.max("event_time").alias("last_seen"),
         F.countDistinct(principal(F.col("created_by"))).alias("principals"),
     )
+
+
+def late_aware_egress(lineage: DataFrame, arrivals: DataFrame, lateness: dt.timedelta, lookback_days: int = 2) -> DataFrame:
+    """External lineage as daily runs at 00:00 UTC report it, late arrivals included.
+
+    A record belongs to the first run at or after its arrival (its event time
+    when no arrival is logged).  A run starts ``lateness`` before its resume
+    point, the newest event time that earlier runs saw, and reports the records
+    at or after that start; ``late`` marks those older than the resume point.
+    The first run looks back ``lookback_days``.
+
+    Resume points come from one row per run day, so the window over the days
+    stays small whatever the volume.
+    """
+    records = external_rows(lineage, None).where(F.col("event_time").isNotNull()).dropDuplicates(["record_id"])
+    arrived = arrivals.groupBy("record_id").agg(F.min("arrived_at").alias("_arrived"))
+    # The midnight at or after a time is the day after the last instant before it.
+    before = F.coalesce("_arrived", "event_time") - F.expr("INTERVAL 1 MICROSECOND")
+    taken = records.join(arrived, "record_id", "left").withColumn(
+        "run_time", F.date_trunc("day", before) + F.expr("INTERVAL 1 DAY")
+    )
+    earlier_runs = Window.orderBy("run_time").rowsBetween(Window.unboundedPreceding, -1)
+    points = (
+        taken.groupBy("run_time")
+        .agg(F.max("event_time").alias("_newest"))
+        .select("run_time", F.max("_newest").over(earlier_runs).alias("_point"))
+    )
+    start = F.date_trunc("second", F.coalesce(F.col("_point") - F.lit(lateness), F.col("run_time") - F.lit(dt.timedelta(days=lookback_days))))
+    return taken.join(points, "run_time").where(F.col("event_time") >= start).select(
+        "run_time",
+        "record_id",
+        F.coalesce(F.col("event_time") < F.col("_point"), F.lit(False)).alias("late"),
+        "event_time",
+        principal(F.col("created_by")).alias("email"),
+        *egress_columns(),
+    )

@@ -52,3 +52,10 @@ INCREMENTAL_CUT = dt.datetime(2026, 10, 20, tzinfo=UTC)
 CORRELATION_WINDOW = dt.timedelta(hours=1)
 # First day scored by the behaviour model; earlier days train it.
 ANOMALY_SINCE = dt.date(2026, 10, 18)
+# How far behind the resume point a daily lineage run still looks for late arrivals.
+LATENESS = dt.timedelta(days=7)
+# A leak to follow: the catalog and the time from which its data counts as leaked.
+LEAKED_CATALOG = "finance"
+LEAKED_SINCE = dt.datetime(2026, 9, 15, tzinfo=UTC)
+# Days whose stored audit findings are recomputed, both included.
+BACKFILL_DAYS = (dt.date(2026, 10, 10), dt.date(2026, 10, 16))

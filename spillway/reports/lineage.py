@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as audit_ops
-from ..operators import correlate, lineage, network, reach
+from ..operators import callers, correlate, lineage, network, reach, spread
 from ..operators.anomaly import principal_anomalies
 from ..session import use_utc
-from ..sources.tables import AUDIT_LOG, OUTBOUND_NETWORK, TABLE_LINEAGE, read_table
+from ..sources.tables import AUDIT_LOG, LINEAGE_ARRIVALS, OUTBOUND_NETWORK, TABLE_LINEAGE, read_table
 from . import defaults as d
 
 
@@ -77,3 +77,19 @@ def principal_anomaly_model(spark: SparkSession, root: str, score_since=d.ANOMAL
     """Days on which a principal's mix of services, actions and egress departs from its norm."""
     audit = read_table(spark, root, AUDIT_LOG)
     return principal_anomalies(audit, _lineage(spark, root), score_since)
+
+
+def lineage_late_rows(spark: SparkSession, root: str, lateness=d.LATENESS) -> DataFrame:
+    """Daily lineage runs that also report records arriving late, within an allowance."""
+    return lineage.late_aware_egress(_lineage(spark, root), read_table(spark, root, LINEAGE_ARRIVALS), lateness)
+
+
+def leaked_data_spread(spark: SparkSession, root: str, catalog=d.LEAKED_CATALOG, since=d.LEAKED_SINCE) -> DataFrame:
+    """Tables and external paths that one catalog's data may have reached since a leak."""
+    return spread.data_spread(_lineage(spark, root), catalog, since)
+
+
+def denied_connection_callers(spark: SparkSession, root: str, actions=callers.CODE_RUNS) -> DataFrame:
+    """Denied outbound connections with the latest code run in the workspace and its caller."""
+    use_utc(spark)
+    return callers.denied_callers(read_table(spark, root, OUTBOUND_NETWORK), read_table(spark, root, AUDIT_LOG), actions)

@@ -17,6 +17,7 @@ from ..operators import audit as audit_ops
 from ..operators import code_scan, export
 from ..operators import rules as rule_ops
 from ..plans import jobs
+from ..plans.export_load import load_export
 from ..session import new_work_dir, use_utc
 from ..state import ResumePoints, current_points, resolve_all
 from ..state import resolve_since as resolve_start
@@ -233,3 +234,9 @@ def audit_export_egress_job(spark: SparkSession, root: str, since=d.AUDIT_SINCE)
     if obs_rows and max_time is not None:
         ResumePoints(spark, f"{work}/state").set("audit_export", max_time, d.RUN_ID, d.RUN_TS)
     return written
+
+
+def audit_export_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the text export, each event once, and tell which events and columns could not be read."""
+    use_utc(spark)
+    return load_export(read_table(spark, root, AUDIT_EXPORT), new_work_dir(spark, "export-load"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 AUDIT_LOG = "audit_log"
 AUDIT_EXPORT = "audit_export"
 TABLE_LINEAGE = "table_lineage"
+LINEAGE_ARRIVALS = "lineage_arrivals"
 NOTEBOOK_SOURCES = "notebook_sources"
 OUTBOUND_NETWORK = "outbound_network"
 EGRESS_RULES = "egress_rules"

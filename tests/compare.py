@@ -16,6 +16,7 @@ TABLES = (
     "audit_log",
     "audit_export",
     "table_lineage",
+    "lineage_arrivals",
     "notebook_sources",
     "outbound_network",
     "egress_rules",

@@ -41,6 +41,9 @@ REPORTS = {
     "credential_then_external_read": lineage.credential_then_external_read,
     "egress_user_summary": lineage.egress_user_summary,
     "network_destination_summary": lineage.network_destination_summary,
+    "denied_connection_callers": lineage.denied_connection_callers,
+    "lineage_late_rows": lineage.lineage_late_rows,
+    "leaked_data_spread": lineage.leaked_data_spread,
     "rules_by_category": code.rules_by_category,
     "url_rule_pages": code.url_rule_pages,
     "current_watermarks": runs.current_watermarks,
