@@ -1,9 +1,8 @@
 """Substrings that every match of a regular expression must contain.
 
-A scan tests every rule against every line, and almost no line matches.  A
-substring test (``contains``) is far cheaper than running a regular
-expression, so a rule is tested as ``contains(any required literal) AND
-rlike(pattern)``: the pattern runs only on lines that could match.
+A scan looks for many rules in many lines, and almost no line matches.  Finding
+substrings is far cheaper than running regular expressions, so a rule's pattern
+runs only on lines that contain one of its required literals.
 
 The required literals are read from Python's own parse of the pattern.  Rule
 patterns are written in the syntax common to Java and Python; anything this
@@ -24,10 +23,6 @@ except ImportError:
     P = None
     C = None
 
-# More alternatives than this make the substring test cost about as much as
-# the pattern itself.
-MAX_LITERALS = 16
-
 # Escapes whose meaning differs between Java and Python patterns: \v is a
 # class in Java, \Q...\E quotes in Java, octal \0 takes up to three more
 # digits in Java but two in Python, and \b{g} is a grapheme boundary in Java
@@ -54,7 +49,7 @@ def required_literals(pattern: str) -> tuple[str, ...]:
     if tree.state.flags & re.IGNORECASE:
         return ()
     found = _sequence(list(tree))
-    if not found or len(found) > MAX_LITERALS or any(not s for s in found):
+    if not found or any(not s for s in found):
         return ()
     return tuple(sorted(found))
 

@@ -1,9 +1,9 @@
 """Source-code scan: notebooks to lines to rule hits to findings.
 
 The whole scan is one narrow stage per partition of sources: decode, split
-into lines and cells inside the row, explode, test every rule as a literal
-regular expression, explode the hits.  No shuffle is needed to number lines
-or cells, and sources are scanned in parallel across the cluster.
+into lines and cells inside the row, explode, look up the rules whose
+required text a line contains, run their patterns.  No shuffle is needed to
+number lines or cells, and sources are scanned in parallel across the cluster.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import cell_bounds, cells_of, marker_positions, snippet, split_lines, strip_magic
 from ..functions.time import as_utc, epoch_millis_to_ts, ts_lit
 from ..functions.urls import external_hosts
-from .rules import Rule, collect_rules
+from .rules import Rule, collect_rules, rule_index
 
 DEFAULT_MAX_BYTES = 5_000_000
 DEFAULT_SNIPPET_CHARS = 200
@@ -129,42 +129,24 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(partitions, "object_id", "line_no")
 
 
-def rule_hits(line: Column, rules: list[Rule]) -> Column:
-    """Array with one entry per rule, in rule order: the rule's struct where
-    the line hits it, else null."""
-    hits = [
-        F.when(
-            r.matches(line),
-            F.struct(
-                F.lit(r.rule_id).cast("int").alias("rule_id"),
-                F.lit(r.rule_name).alias("rule_name"),
-                F.lit(r.category).alias("category"),
-                F.lit(r.severity).alias("severity"),
-            ),
-        )
-        for r in rules
-    ]
-    if not hits:
-        return F.array().cast(
-            "array<struct<rule_id:int,rule_name:string,category:string,severity:string>>"
-        )
-    return F.array(*hits)
-
-
 def match_rules(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every (line, rule) pair where the rule's pattern occurs in the line.
 
-    Patterns are plan literals, so each is compiled once per task.  A line is
-    tested against all rules in one projection; the per-rule entries are
-    exploded and the misses dropped by a filter.  Both steps stay in generated
-    code, unlike a higher-order ``filter`` over the array, which is
-    interpreted and cost twice as much.
+    The rules are a table.  One search per line finds the literals that rules
+    require, a join on them brings up the few rules that could match, and only
+    their patterns run, so the time per line hardly depends on the number of
+    rules.  A rule with several literals in a line comes up by the first alone.
     """
-    others = [c for c in lines.columns]
-    exploded = lines.select(*others, F.explode(rule_hits(F.col("line"), rules)).alias("hit"))
-    return exploded.where(F.col("hit").isNotNull()).select(
-        *others, "hit.rule_id", "hit.rule_name", "hit.category", "hit.severity"
+    index = rule_index(lines.sparkSession, rules)
+    line = F.col("line")
+    candidates = lines.withColumn("key", F.explode(index.keys_of(line))).join(index.table, "key")
+    # regexp_instr keeps the compiled pattern while it stays the same; rlike compiles a column's anew per row.
+    hit = (
+        line.contains(F.col("literal"))
+        & ((F.size("earlier") == 0) | ~F.exists("earlier", lambda s: F.col("line").contains(s)))
+        & (F.regexp_instr(line, F.col("java_pattern")) > 0)
     )
+    return candidates.where(hit).select(*lines.columns, "rule_id", "rule_name", "category", "severity")
 
 
 def scan(

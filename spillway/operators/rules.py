@@ -8,17 +8,19 @@ accented host name is made of word characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.literals import required_literals
 
-# A scan folds every rule into the plan as a literal pattern (compiled once
-# per task), so the catalogue must stay a catalogue, not a data set.
-MAX_RULES = 10_000
+# Lines are searched for the first characters of the rules' literals.
+KEY_CHARS = 8
 
 UNICODE_CLASSES = "(?U)"
 
@@ -63,17 +65,8 @@ def chosen(rules: DataFrame, rule_ids: list[int]) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
-    """The catalogue as plan constants, ordered by rule id.
-
-    This is the only read to the driver in a scan: a bounded configuration
-    table, checked against ``MAX_RULES`` before it is fetched.
-    """
-    limited = rules.select("rule_id", "rule_name", "pattern", "category", "severity").limit(
-        MAX_RULES + 1
-    )
-    rows = limited.collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule catalogue has more than {MAX_RULES} rules")
+    """The catalogue ordered by rule id; people write it, so it does not grow with the data."""
+    rows = rules.select("rule_id", "rule_name", "pattern", "category", "severity").collect()
     return sorted(
         (Rule(int(r[0]), r[1], r[2], r[3], r[4]) for r in rows), key=lambda r: r.rule_id
     )
@@ -96,3 +89,55 @@ def rule_pattern(rules: DataFrame, name: str) -> Rule:
     if not found:
         raise KeyError(f"no rule named {name!r}")
     return found[0]
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of some words, none a prefix of another, branching character by character."""
+    branches = []
+    for head, group in groupby(sorted(words), key=lambda w: w[:1]):
+        if head:
+            branches.append(f"\\x{{{ord(head):x}}}" + _any_of(w[1:] for w in group))
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})" if branches else ""
+
+
+@dataclass(frozen=True)
+class RuleIndex:
+    """Rules by the text that a line must contain for them to match.
+
+    ``table`` has one row per rule and required literal under the literal's
+    key; ``keys_of`` finds the keys in a line with one pattern.  The key of
+    rules without a literal is '', which every line has.
+    """
+
+    table: DataFrame
+    pattern: str
+    has_unkeyed: bool
+
+    def keys_of(self, line: Column) -> Column:
+        always = [F.lit("")] if self.has_unkeyed else []
+        if not self.pattern:
+            return F.array(*always).cast("array<string>")
+        found = F.array_distinct(F.regexp_extract_all(line, F.lit(self.pattern), F.lit(1)))
+        return F.concat(found, F.array(*always)) if always else found
+
+
+def rule_index(spark: SparkSession, rules: list[Rule]) -> RuleIndex:
+    """Index a catalogue of any size for ``match_rules``."""
+    literals = {r: required_literals(r.pattern) or ("",) for r in rules}
+    heads = {s[:KEY_CHARS] for found in literals.values() for s in found} - {""}
+    # A key that starts with another gives way to it, so one place in a line has one key.
+    key = {h: next(h[:n] for n in range(1, len(h) + 1) if h[:n] in heads) for h in heads} | {"": ""}
+    rows = [
+        {"key": key[s[:KEY_CHARS]], "literal": s, "earlier": list(found[:i]), "rule_id": r.rule_id, "rule_name": r.rule_name,
+         "category": r.category, "severity": r.severity, "java_pattern": r.java_pattern}
+        for r, found in literals.items()
+        for i, s in enumerate(found)
+    ]
+    text = ("key", "literal", "rule_name", "category", "severity", "java_pattern")
+    schema = pa.schema([("rule_id", pa.int32()), ("earlier", pa.list_(pa.string())), *((c, pa.string()) for c in text)])
+    keys = set(key.values()) - {""}
+    return RuleIndex(
+        spark.createDataFrame(pa.Table.from_pylist(rows, schema)),
+        f"(?=({_any_of(keys)}))" if keys else "",
+        any(row["key"] == "" for row in rows),
+    )

@@ -166,7 +166,8 @@ def test_no_shuffle_before_matching_on_partitioned_input(spark, mid_dir):
     rules = R.collect_rules(R.enabled(read_table(spark, mid_dir, "egress_rules")))
     lines = C.explode_lines(C.load_sources(sources))
     plan = C.match_rules(lines, rules)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # The small rule table is broadcast; the lines stay where they are.
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     # Rule hits are exploded and filtered in generated code, not by an interpreted lambda.
     assert "explode(filter(" not in plan
@@ -231,3 +232,17 @@ def test_base64_content_equals_binary(spark):
     text = df.withColumn("content", F.base64("content"))
     rules = [R.Rule(1, "requests_import", r"\bimport\s+requests\b", "http_client", "high")]
     assert Counter(map(tuple, C.scan(text, rules).collect())) == Counter(map(tuple, C.scan(df, rules).collect()))
+
+
+def test_indexed_rules_find_what_each_pattern_finds(spark):
+    """Rules with shared beginnings, several literals, none at all, and text beyond the basic plane."""
+    patterns = [r"http", r"https?://x", r"import\s+os|os\.path", r"import", r"^\s*$", r"\d+", r"a|b", r"😀+é", r"(?i)OS", r"x{0}",
+                "verylongliteral_one", "verylongliteral_two", *(f"q{i}z" for i in range(300)), "|".join(f"w{i}w" for i in range(40))]
+    rules = [R.Rule(i, f"r{i}", p, "c", "low") for i, p in enumerate(patterns)]
+    texts = ["", None, " ", "import os; os.path", "https://x http://x", "see 😀😀é", "q7zq70zq299z", "w3w w39w", "verylongliteral_two", "os", "b",
+             "verylongliteral_one" * 3, "OS 12"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_no int, line string")
+    got = sorted((r.line_no, r.rule_id) for r in C.match_rules(lines, rules).collect())
+    hits = lines.select("line_no", *[F.col("line").rlike(r.java_pattern).alias(str(r.rule_id)) for r in rules]).collect()
+    assert got == sorted((h.line_no, r.rule_id) for h in hits for r in rules if h[str(r.rule_id)])
+    assert C.match_rules(lines, []).count() == 0
