@@ -23,6 +23,7 @@ from ..operators import audit as audit_ops
 from ..operators import code_scan, lineage, network, usage
 from ..operators import rules as rule_ops
 from ..operators.schema_check import require_columns
+from ..operators.standard_rules import STANDARD_RULES
 from ..state import ResumePoints, resolve_since
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,10 @@ SURFACE_ORDER = ("notebooks", "audit", "api_usage", "lineage")
 
 @dataclass
 class Inputs:
-    """The monitored tables a job reads (any may be absent if unused)."""
+    """The monitored tables a job reads (any may be absent if unused).
+
+    Without a rule table the code scan uses the standard rules.
+    """
 
     audit: DataFrame | None = None
     lineage: DataFrame | None = None
@@ -134,7 +138,7 @@ def run_lineage(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: Resu
 
 def run_notebooks(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
     since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
-    rules = rule_ops.enabled(inputs.rules)
+    rules = STANDARD_RULES if inputs.rules is None else rule_ops.enabled(inputs.rules)
     sources = require_columns(inputs.sources, "notebook_sources")
     rows = code_scan.scan(sources, rules, since, cfg.max_bytes, cfg.snippet_chars, root=cfg.scan_root)
     return _write(
@@ -203,6 +207,12 @@ def summary(spark: SparkSession, results: list[SurfaceResult]) -> DataFrame:
     return spark.createDataFrame(rows, "surface string, rows_written bigint, error string")
 
 
+def outcome(spark: SparkSession, results: list[SurfaceResult]) -> DataFrame:
+    """``summary`` with the resume point that each surface stored (null if none)."""
+    rows = [(r.surface, r.rows_written, r.new_point, r.error) for r in results]
+    return spark.createDataFrame(rows, "surface string, rows_written bigint, last_event_time timestamp, error string")
+
+
 def exit_status(results: list[SurfaceResult]) -> int:
     return 1 if any(r.error for r in results) else 0
 

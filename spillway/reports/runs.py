@@ -29,6 +29,7 @@ from ..sources.tables import (
     OUTBOUND_NETWORK,
     SCAN_STATE,
     TABLE_LINEAGE,
+    catalog_table,
     read_table,
 )
 from . import defaults as d
@@ -240,3 +241,23 @@ def audit_export_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the text export, each event once, and tell which events and columns could not be read."""
     use_utc(spark)
     return load_export(read_table(spark, root, AUDIT_EXPORT), new_work_dir(spark, "export-load"))
+
+
+def new_workspace_run(spark: SparkSession, source: str, findings: str, now=d.NOW) -> DataFrame:
+    """First run of all five surfaces in a fresh workspace.
+
+    The monitored tables are read from the catalog database ``source``; the
+    database ``findings`` and its tables are created.  There are no resume
+    points yet, and the code scan uses the standard rules.
+    """
+    use_utc(spark)
+    ins = jobs.Inputs(
+        audit=catalog_table(spark, source, AUDIT_LOG),
+        lineage=catalog_table(spark, source, TABLE_LINEAGE),
+        sources=catalog_table(spark, source, NOTEBOOK_SOURCES),
+        network=catalog_table(spark, source, OUTBOUND_NETWORK),
+    )
+    work = new_work_dir(spark, "first-run")
+    cfg = jobs.RunConfig(warehouse=work, database=findings, run_id=d.RUN_ID, run_ts=d.RUN_TS, now=now)
+    results = jobs.run_surfaces(spark, ins, cfg, ResumePoints(spark, f"{work}/state"), list(jobs.SURFACE_JOBS))
+    return jobs.outcome(spark, results)

@@ -24,6 +24,7 @@ from .sources.tables import (
     NOTEBOOK_SOURCES,
     OUTBOUND_NETWORK,
     TABLE_LINEAGE,
+    catalog_table,
     path_exists,
     read_table,
     table_path,
@@ -57,8 +58,7 @@ def main(argv: list[str] | None = None) -> int:
 
     def optional(name: str):
         if args.source_database:
-            full = f"{args.source_database}.{name}"
-            return spark.table(full) if spark.catalog.tableExists(full) else None
+            return catalog_table(spark, args.source_database, name)
         return read_table(spark, args.tables, name) if path_exists(spark, table_path(args.tables, name)) else None
 
     inputs = jobs.Inputs(

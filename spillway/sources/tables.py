@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame | None:
+    """A monitored table by its catalog name, or None where the database lacks it."""
+    full = f"{database}.{name}"
+    return spark.table(full) if spark.catalog.tableExists(full) else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the path's own file system."""
     jvm = spark.sparkContext._jvm

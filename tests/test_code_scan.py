@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators import code_scan as C
 from spillway.operators import rules as R
+from spillway.operators.standard_rules import STANDARD_RULES
 from spillway.sources.tables import read_table
 
 from . import scan_model as M
@@ -246,3 +247,9 @@ def test_indexed_rules_find_what_each_pattern_finds(spark):
     hits = lines.select("line_no", *[F.col("line").rlike(r.java_pattern).alias(str(r.rule_id)) for r in rules]).collect()
     assert got == sorted((h.line_no, r.rule_id) for h in hits for r in rules if h[str(r.rule_id)])
     assert C.match_rules(lines, []).count() == 0
+
+
+def test_standard_rules_hit_what_the_enabled_catalogue_hits(spark, mid_dir):
+    sources = read_table(spark, mid_dir, "notebook_sources")
+    enabled = R.enabled(read_table(spark, mid_dir, "egress_rules"))
+    assert Counter(C.scan(sources, STANDARD_RULES).collect()) == Counter(C.scan(sources, enabled).collect())
