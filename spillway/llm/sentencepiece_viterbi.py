@@ -140,34 +140,35 @@ class Encoder:
             live, limit, a, b = live[go], limit[go], a[go], b[go]
         return good
 
-    def _advance(self, codes: np.ndarray) -> list[np.ndarray]:
-        """Pieces of equally long words, one row of code points each; -1 - c stands for an unknown character c."""
+    def _advance(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of equally long words, one row of code points each, and how many each word has.
+
+        -1 - c stands for an unknown character c.
+        """
         n, length = codes.shape
         prefix = np.zeros((n, length + 1), np.uint64)
         for k in range(length):
             prefix[:, k + 1] = prefix[:, k] * _STEP + codes[:, k] + np.uint64(1)
         last, back = np.full((n, length + 1), -1), np.zeros((n, length + 1), np.int64)
         for end in range(1, length + 1):
-            open_rows = np.arange(n)
-            for size in range(min(end, self.longest), 0, -1):
-                start = np.full(len(open_rows), end - size)
-                piece = self._find(prefix, open_rows, start, start + size)
-                hit = np.flatnonzero(piece >= 0) if size > 1 else np.arange(len(open_rows))
-                rows, piece, start = open_rows[hit], piece[hit], start[hit]
-                if end > size and size > 1:
-                    good = self._stable(prefix, rows, start, last[rows, start], piece)
-                    hit, rows, piece = hit[good], rows[good], piece[good]
-                last[rows, end], back[rows, end] = piece, size
-                open_rows = np.delete(open_rows, hit)
-                if not len(open_rows):
-                    break
+            sizes = np.arange(min(end, self.longest), 0, -1)
+            rows, start = np.repeat(np.arange(n), len(sizes)), np.tile(end - sizes, n)
+            piece = self._find(prefix, rows, start, np.full(len(rows), end))
+            hit = (piece >= 0) | (start == end - 1)
+            rows, start, piece = rows[hit], start[hit], piece[hit]
+            good = (start == 0) | (start == end - 1)
+            joined = np.flatnonzero(~good)
+            good[joined] = self._stable(prefix, rows[joined], start[joined], last[rows[joined], start[joined]], piece[joined])
+            rows, start, piece = rows[good], start[good], piece[good]
+            longest = np.flatnonzero(np.diff(rows, prepend=-1))
+            last[:, end], back[:, end] = piece[longest], end - start[longest]
         ids = np.where(last >= 0, self.pieces.ids[last], 0)
         ids[:, 1:] = np.where(last[:, 1:] >= 0, ids[:, 1:], -1 - codes.astype(np.int64))
         used, at = np.zeros((n, length + 1), bool), np.full(n, length)
         while at.any():
             used[np.arange(n), at] = at > 0
             at = at - back[np.arange(n), at]
-        return np.split(ids[used], np.cumsum(used.sum(1))[:-1])
+        return ids[used], used.sum(1)
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with its leading space, as little-endian 32-bit integers."""
@@ -179,11 +180,14 @@ class Encoder:
             for first in range(0, len(members), most):
                 part = members[first : first + most]
                 codes = _codes("".join(SPACE + words[k] for k in part)).reshape(len(part), length + 1)
-                for k, ids in zip(part, self._advance(codes), strict=True):
-                    if (ids < 0).any():
-                        spelled = [self.pieces.byte_ids[list(chr(-1 - i).encode("utf-8", "replace"))] if i < 0 else [i] for i in ids.tolist()]
-                        ids = np.concatenate(spelled)
-                    out[k] = ids.astype("<i4").tobytes()
+                ids, counts = self._advance(codes)
+                ends, coded, done = np.cumsum(counts), ids.astype("<i4").tobytes(), 0
+                for k, end in zip(part, (4 * ends).tolist(), strict=True):
+                    out[k], done = coded[done:end], end
+                for row in np.unique(np.searchsorted(ends, np.flatnonzero(ids < 0), side="right")).tolist():
+                    word = ids[ends[row] - counts[row] : ends[row]].tolist()
+                    spelled = [self.pieces.byte_ids[list(chr(-1 - i).encode("utf-8", "replace"))] if i < 0 else [i] for i in word]
+                    out[part[row]] = np.concatenate(spelled).astype("<i4").tobytes()
         return out
 
     def join_spaces(self, ids: np.ndarray) -> np.ndarray:
