@@ -123,6 +123,20 @@ def test_languages_and_texts_without_letters(spark):
     assert none.where("lang_pred <> 'und'").count() == 0
 
 
+def test_unlearned_languages_are_rejected_and_short_texts_kept(spark):
+    pick = random.Random(9)
+    # Made-up languages that share some syllables.
+    own = {"aa": "ka ko ki ra ru", "bb": "sch ung ein tzo", "cc": "pwa mbe ngo dlu"}
+    sounds = {lang: f"{some} ten lis mar".split() for lang, some in own.items()}
+    say = lambda lang, words: " ".join("".join(pick.choices(sounds[lang], k=3)) for _ in range(words))
+    known = [(k, say(lang, pick.choice([4, 20, 100])), lang) for k in range(200) for lang in ("aa", "bb")]
+    tried = [(k, say(lang, words), lang) for k in range(50) for lang in sounds for words in (4, 100)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.identify(frame(tried), language_id.fit(frame(known))).collect()
+    rejected = lambda new: np.mean([r.lang_rejected for r in got if (r.lang == "cc") == new])
+    assert rejected(True) > 0.9 and rejected(False) < 0.03
+
+
 def test_toxic_terms_and_pairs_are_learned():
     pick = random.Random(8)
     plain = ["".join(pick.choices("aeioklmnrst", k=5)) for _ in range(80)]
