@@ -1,8 +1,9 @@
 """Chat records of many layouts as one canonical list of turns, and as training text.
 
-A record's layout is told by a hash of the nested paths of the fields it fills.  The hash selects
-a declarative mapping from those fields to turns, so a table may mix prompt, instruction,
-message-list and turn-per-row records.  The template marks every turn, and control strings
+A record's layout is told by a hash of the nested paths that it fills among those a layout uses;
+other fields do not matter, and the first layout that fits counts.  Each layout is a declarative
+mapping from its fields to turns, so a table may mix prompt, instruction, message-list and
+turn-per-row records.  The template marks every turn, and control strings
 inside a text are escaped so that only the template's own marks remain.
 """
 
@@ -41,16 +42,26 @@ class Layout:
     order: str | None = None
 
 
+_ASKED = {
+    "instruction": (("system", "system"), ("user", "instruction"), ("user", "input"), ("user", "context")),
+    "prompt": (("system", "system"), ("user", "prompt")),
+}
+
+
+def _task(asked: str, *answer: str) -> Layout:
+    """A request with its answer, or without one."""
+    turns = _ASKED[asked]
+    return Layout((asked, *answer), tuple(f for _, f in turns if f != asked), (*turns, *(("assistant", f) for f in answer)))
+
+
+#: In order of preference.  Requests without an answer come after those with one, so that no answer is passed over.
 LAYOUTS = (
-    Layout((), ("turn", "role", "text"), (("@role", "text"),), order="turn"),
     Layout(("messages[].content", "messages[].role"), (), (("@role", "content"),), each="messages"),
     Layout(("conversations[].from", "conversations[].value"), (), (("@from", "value"),), each="conversations"),
-    Layout(("prompt",), ("system", "response"), (("system", "system"), ("user", "prompt"), ("assistant", "response"))),
-    Layout(("prompt",), ("system", "completion"), (("system", "system"), ("user", "prompt"), ("assistant", "completion"))),
-    Layout(
-        ("instruction",), ("system", "input", "output"),
-        (("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")),
-    ),
+    Layout(("role", "turn"), ("text",), (("@role", "text"),), order="turn"),
+    *(_task(asked, answer) for asked in _ASKED for answer in ("output", "response", "completion")),
+    *(_task(asked) for asked in _ASKED),
+    Layout((), ("turn", "role", "text"), (("@role", "text"),), order="turn"),
 )
 
 
@@ -63,12 +74,19 @@ def _paths(name: str, kind: DataType) -> list[str]:
     return [name]
 
 
-def layout_hash(records: DataFrame) -> Column:
-    """Hash of the nested paths of those fields of the known layouts that a record fills."""
-    known = {p.split("[")[0] for x in LAYOUTS for p in (*x.always, *x.sometimes)}
-    columns = sorted((f for f in records.schema if f.name in known), key=lambda f: f.name)
-    filled = [F.when(F.col(f.name).isNotNull(), F.lit(" ".join(sorted(_paths(f.name, f.dataType))))) for f in columns]
-    return F.xxhash64(F.concat_ws(" ", *filled))
+def _fits(layout: Layout, records: DataFrame, present: set[str]) -> Column:
+    """Whether the hash of the layout's paths that a record fills is one of the layout's own."""
+    optional = [p for p in layout.sometimes if p in present]
+    columns: dict[str, list[str]] = {}
+    for path in sorted((*layout.always, *optional)):
+        columns.setdefault(path.split("[")[0], []).append(path)
+    holds = lambda name: F.size(name) > 0 if isinstance(records.schema[name].dataType, ArrayType) else F.col(name).isNotNull()
+    filled = [F.when(holds(name), F.lit(" ".join(paths))) for name, paths in columns.items()]
+    hashes = [
+        F.xxhash64(F.lit(" ".join(sorted((*layout.always, *extra)))))
+        for n in range(len(optional) + 1) for extra in combinations(optional, n)
+    ]
+    return F.xxhash64(F.concat_ws(" ", *filled)).isin(*hashes)
 
 
 def _turn(role: Column, text: Column, place: Column) -> Column:
@@ -78,9 +96,9 @@ def _turn(role: Column, text: Column, place: Column) -> Column:
     return F.struct(place.alias("place"), role.alias("role"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
 
 
-def _turns(layout: Layout, records: DataFrame) -> Column:
+def _turns(layout: Layout, present: set[str]) -> Column:
     """The mapping of a layout as a list of turns."""
-    has = lambda name: F.col(name) if name in records.columns else F.lit(None).cast("string")
+    has = lambda name: F.col(name) if name in present else F.lit(None).cast("string")
     if layout.each:
         (role, text), items = layout.turns[0], F.col(layout.each)
         return F.transform(items, lambda x, i: _turn(x[role[1:]], x[text], i.cast("long")))
@@ -92,27 +110,21 @@ def _turns(layout: Layout, records: DataFrame) -> Column:
 
 
 def canonical_turns(records: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """One row per conversation: its id and ``turns``, a list of (place, role, text).
+    """One row per conversation: its id, ``turns``, a list of (place, role, text), and ``unread``.
 
     Records of a conversation may fill several rows.  Turns are ordered by place, then role and
-    text; repeated records give repeated turns, and null roles and texts are empty.  A
-    record of an unknown layout gives no turns.  Columns outside the layouts are ignored.
+    text; repeated records give repeated turns, and null roles and texts are empty.
+    ``unread`` counts the records that fit no layout and so gave no turns.
     """
-    shape, turns = layout_hash(records), F.array().cast("array<struct<place:long,role:string,text:string>>")
+    turns = F.lit(None).cast("array<struct<place:long,role:string,text:string>>")
     present = {p for f in records.schema for p in _paths(f.name, f.dataType)}
-    for layout in LAYOUTS:
-        if not present.issuperset((*layout.always, *([layout.order] if layout.order else []))):
-            continue
-        optional = [p for p in layout.sometimes if p in present]
-        hashes = [
-            F.xxhash64(F.lit(" ".join(sorted((*layout.always, *extra)))))
-            for n in range(len(optional) + 1) for extra in combinations(optional, n)
-        ]
-        turns = F.when(shape.isin(*hashes), _turns(layout, records)).otherwise(turns)
+    for layout in reversed(LAYOUTS):
+        if present.issuperset((*layout.always, *([layout.order] if layout.order else []))):
+            turns = F.when(_fits(layout, records, present), _turns(layout, present)).otherwise(turns)
     return (
         records.select(F.col(conversation), turns.alias("turns"))
         .groupBy(conversation)
-        .agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
+        .agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"), F.count_if(F.col("turns").isNull()).alias("unread"))
     )
 
 
@@ -158,14 +170,15 @@ def chat_digests(records: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 (of every role and text, each with a line feed),
     loss_chars and loss_sha256 (of the text that counts for the loss) and formatted_chars.
+    n_turns is null where a record of the conversation fits no layout.
     """
     chats = format_chats(canonical_turns(records))
     heard = F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: unescaped(p["text"]))
-    read = chats.select("conv_id", "formatted", read_chats(F.col("formatted")).alias("read"), F.array_join(heard, "").alias("loss"))
+    read = chats.select("conv_id", "unread", "formatted", read_chats(F.col("formatted")).alias("read"), F.array_join(heard, "").alias("loss"))
     said = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id",
-        F.size("read").cast("long").alias("n_turns"),
+        F.when(F.col("unread") == 0, F.size("read").cast("long")).alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),

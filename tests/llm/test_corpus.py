@@ -219,3 +219,18 @@ def test_chats_of_every_layout_read_back(spark):
     }
     digest = chat_format.chat_digests(rows).where("conv_id = 1").first()
     assert (digest.loss_chars, digest.loss_sha256) == (len(marks), hashlib.sha256(marks.encode()).hexdigest())
+
+
+def test_chats_with_more_columns_than_their_layout(spark):
+    # Made-up records, each with a field that its layout does not use.
+    said = "array(named_struct('role', 'user', 'content', 'q', 'name', 'n'), named_struct('role', 'assistant', 'content', 'a', 'name', null))"
+    frames = [
+        "select 1L as conv_id, 'do' as instruction, 'this' as input, 'done' as output, 'do this done' as text",
+        f"select 2L as conv_id, 'q' as prompt, {said} as messages",
+        "select 3L as conv_id, 'q' as prompt, cast(null as string) as response, 'a' as completion",
+        "select 4L as conv_id, 'q' as question, 'a' as response",
+    ]
+    got = {r.conv_id: ([(t.role, t.text) for t in r.turns], r.unread) for f in frames for r in chat_format.canonical_turns(spark.sql(f)).collect()}
+    asked = [("user", "q"), ("assistant", "a")]
+    assert got == {1: ([("user", "do"), ("user", "this"), ("assistant", "done")], 0), 2: (asked, 0), 3: (asked, 0), 4: ([], 1)}
+    assert chat_format.chat_digests(spark.sql(frames[3])).first().n_turns is None
