@@ -8,12 +8,14 @@ from html.parser import HTMLParser
 
 #: Elements that flow inside a line of text and so do not end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics annotation annotation-xml mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover "
+    "mmultiscripts mprescripts mtable mtr mtd mstyle mpadded mphantom menclose merror".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text a page never shows as prose.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object select option textarea button canvas audio video".split())
+HIDDEN = frozenset("script style noscript template head title svg iframe object select option textarea button canvas audio video annotation annotation-xml".split())
 #: A start tag on the left ends an open element on the right, up to the container after it.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -92,6 +94,8 @@ class BlockTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and (self.count["svg"] > 0 or self.count["math"] > 0):  # only there does the slash close an element
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.count[tag] > 0:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spillway.llm import chat_format, fingerprints, jaccard_join, language_id, main_text, mixing, token_files, topk_search, toxicity
 from spillway.llm.components import connected_components
+from spillway.llm.dom import BlockTree
 from spillway.llm.starter_pages import starter_pages
 
 DOCS = "doc_id long, text string, lang string, source string, component string"
@@ -111,6 +112,11 @@ def test_main_text_of_pages_left_out_of_training(spark):
     assert (got[1], got[2], got[3]) == ("", "", "a & b c d\ne")
 
 
+def test_self_closed_drawings_and_formulas_keep_the_text():
+    page = "<article><svg/><p>a <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>tex</annotation></math> b <math/>c</p><svg><path/>no</svg><p>d</p></article>"
+    assert [text for text, _ in BlockTree(page).texts.values()] == ["a x=2 b c", "d"]
+
+
 def test_languages_and_texts_without_letters(spark):
     pick = random.Random(6)
     sounds = {"aa": "ka ko ki ra ru".split(), "bb": "sch ung ein tz".split()}
