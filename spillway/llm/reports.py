@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import jaccard_join, language_id, main_text, mixing, sentencepiece_viterbi, token_files, topk_search, toxicity
+from spillway.llm import (
+    importance_sample,
+    jaccard_join,
+    language_id,
+    main_text,
+    mixing,
+    personal_data,
+    sentencepiece_viterbi,
+    token_files,
+    topk_search,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +64,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return sentencepiece_viterbi.documents_pieces(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.documents_personal_data(_table(spark, folder, "documents"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    drawn = importance_sample.importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
