@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-#: Words a worker process remembers between batches and tasks.
-MOST_WORDS = 400_000
+#: Words a worker process remembers between batches and tasks, and the longest that it remembers; together
+#: they bound its memory to about 60 MB.
+MOST_WORDS = 250_000
+LONGEST_WORD = 32
+
+#: New words encoded in one step.
+STEP_WORDS = 4096
 
 #: Characters whose words are held at once; a longer text goes alone.
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 21
 
 
 def _chunks(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
@@ -35,13 +40,19 @@ def encode_words(
     """
     for chunk in _chunks(texts):
         words = [split(t) if t else [] for t in chunk]
-        parts = {w: cut(w) for w in set().union(*words).difference(known)}
+        distinct = set().union(*words)
+        parts = {w: cut(w) for w in distinct.difference(known)}
         new = list({p for ps in parts.values() for p in ps}.difference(known))
-        codes = dict(zip(new, encode(new), strict=True)) if new else {}
-        if len(known) + len(codes) <= MOST_WORDS:
-            known.update(codes)
+        codes: dict[str, bytes] = {}
+        for first in range(0, len(new), STEP_WORDS):
+            step = new[first : first + STEP_WORDS]
+            codes.update(zip(step, encode(step), strict=True))
         for word, ps in parts.items():
             if len(ps) > 1:
                 codes[word] = b"".join([codes[p] if p in codes else known[p] for p in ps])
         for row in words:
             yield b"".join([codes[w] if w in codes else known[w] for w in row])
+        short = [p for p in new if len(p) <= LONGEST_WORD]
+        if len(known) == MOST_WORDS and 2 * len(new) > len(distinct):  # the texts have changed, to another language for instance
+            known.clear()
+        known.update((p, codes[p]) for p in short[: MOST_WORDS - len(known)])
