@@ -31,9 +31,10 @@ def summarize_params(params: Column, keys: tuple[str, ...] = KEPT_PARAM_KEYS) ->
 def parse_params(text: Column) -> Column:
     """JSON object text to ``map<string,string>``; anything else is null.
 
-    Non-string values become their JSON text and JSON null stays null.  The text is read as the
-    only element of a list, since the parser ignores what follows a complete value.
+    Non-string values become their JSON text and JSON null stays null.  The parser ignores what follows a complete
+    value, so the text is read as the first element of a list that a second, known one must end.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    end = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]'))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(parsed) == 2) & (F.element_at(F.get(parsed, 1), "end") == end), F.get(parsed, 0))

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import cell_bounds, cells_of, marker_positions, snippet, split_lines, strip_magic
+from ..functions.text import snippet
 from ..functions.time import as_utc, epoch_millis_to_ts, ts_lit
 from ..functions.urls import external_hosts
 from .rules import Rule, collect_rules, rule_index
+from .source_lines import explode_lines, explode_statements
 
 DEFAULT_MAX_BYTES = 5_000_000
 DEFAULT_SNIPPET_CHARS = 200
@@ -37,12 +38,23 @@ def decoded_text(content: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(content.cast("string")), F.lit(""))
 
 
+def content_digest(content: Column) -> Column:
+    return F.sha2(F.coalesce(content, F.lit(b"")), 256)
+
+
+def _bytes(sources: DataFrame) -> Column:
+    """Content as bytes; where it arrives as base64 text (as a workspace export returns it), decoded, or null if that fails."""
+    is_text = dict(sources.dtypes).get("content") == "string"
+    return F.try_to_binary("content", F.lit("base64")) if is_text else F.col("content")
+
+
 def as_bytes(sources: DataFrame) -> DataFrame:
-    """Sources whose ``content`` arrives as base64 text (as a workspace export
-    returns it) with the content decoded to bytes; binary content is kept."""
-    if dict(sources.dtypes).get("content") == "string":
-        return sources.withColumn("content", F.unbase64("content"))
-    return sources
+    return sources.withColumn("content", _bytes(sources))
+
+
+def is_unreadable(sources: DataFrame) -> Column:
+    """True for content that is present but cannot be decoded to bytes."""
+    return F.col("content").isNotNull() & _bytes(sources).isNull()
 
 
 def _modified(col: str = "modified_at") -> Column:
@@ -61,12 +73,13 @@ def load_sources(
     since: dt.datetime | str | None = None,
     max_bytes: int = DEFAULT_MAX_BYTES,
     root: str = "/",
+    with_digest: bool = False,
 ) -> DataFrame:
     """Notebooks a scan should read, decoded to text.
 
     Keeps objects of type NOTEBOOK under ``root`` changed after ``since``
     (unknown times are kept) whose decoded text is at most ``max_bytes``
-    bytes of UTF-8.
+    bytes of UTF-8.  ``with_digest`` adds the SHA-256 of the content, null counting as empty.
     """
     rows = as_bytes(sources).where(F.col("object_type") == NOTEBOOK).where(in_root(F.col("path"), root))
     rows = rows.where(~_unchanged(since))
@@ -79,42 +92,10 @@ def load_sources(
         F.coalesce(F.col("language"), F.lit("UNKNOWN")).alias("language"),
         _modified().alias("modified_at"),
         decoded_text(F.col("content")).alias("text"),
+        *([content_digest(F.col("content")).alias("digest")] if with_digest else []),
     ).withColumn("n_bytes", F.octet_length("text").cast("long"))
     return text.where(F.col("n_bytes") <= max_bytes).select(
-        "object_id", "path", "language", "modified_at", "n_bytes", "text"
-    )
-
-
-def explode_lines(inventory: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per non-marker line: object_id, cell_no, line_no, line.
-
-    Lines and cells are numbered inside each source row (see ``cells_of``);
-    marker lines count for line numbers but produce no row, and one magic
-    prefix is removed from every line.  Each step is its own projection so
-    the split and the marker search run once per source.
-    """
-    base = ["object_id", *keep]
-    step = inventory.select(*base, split_lines(F.col("text")).alias("_lines"))
-    step = step.select(*base, "_lines", marker_positions(F.col("_lines")).alias("_marks"))
-    step = step.select(*base, "_lines", cell_bounds(F.col("_lines"), F.col("_marks")).alias("_b"))
-    cells = step.select(*base, F.explode(cells_of(F.col("_lines"), F.col("_b"))).alias("c"))
-    # Unpack the cell before exploding its lines: a generator copies the
-    # columns it passes through into every output row, so it must pass only
-    # scalars, never the cell's line array.
-    cells = cells.select(
-        *base,
-        F.col("c.cell_no").alias("cell_no"),
-        F.col("c.first").alias("_first"),
-        F.col("c.lines").alias("_cell_lines"),
-    )
-    lines = cells.select(
-        *base, "cell_no", "_first", F.posexplode("_cell_lines").alias("_pos", "_raw")
-    )
-    return lines.select(
-        *base,
-        "cell_no",
-        (F.col("_first") + F.col("_pos") + 1).cast("int").alias("line_no"),
-        strip_magic(F.col("_raw")).alias("line"),
+        "object_id", "path", "language", "modified_at", "n_bytes", "text", *(["digest"] if with_digest else [])
     )
 
 
@@ -129,41 +110,48 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(partitions, "object_id", "line_no")
 
 
-def match_rules(lines: DataFrame, rules: list[Rule]) -> DataFrame:
+def match_rules(lines: DataFrame, rules: list[Rule], spread: bool = False) -> DataFrame:
     """Every (line, rule) pair where the rule's pattern occurs in the line.
 
     The rules are a table.  One search per line finds the literals that rules
     require, a join on them brings up the few rules that could match, and only
     their patterns run, so the time per line hardly depends on the number of
     rules.  A rule with several literals in a line comes up by the first alone.
+    ``spread`` deals the lines with such a literal, and no others, out over the cluster first.
+
+    Where lines have a column ``untried`` (array of rule versions), only those rules are tried on
+    them; null means all.
     """
     index = rule_index(lines.sparkSession, rules)
     line = F.col("line")
-    candidates = lines.withColumn("key", F.explode(index.keys_of(line))).join(index.table, "key")
+    found = lines.withColumn("key", F.explode(index.keys_of(line)))
+    candidates = (spread_lines(found) if spread else found).join(index.table, "key")
+    kept = [c for c in lines.columns if c != "untried"]
+    if "untried" in lines.columns:
+        candidates = candidates.where(F.col("untried").isNull() | F.array_contains("untried", F.col("version")))
     # regexp_instr keeps the compiled pattern while it stays the same; rlike compiles a column's anew per row.
     hit = (
         line.contains(F.col("literal"))
         & ((F.size("earlier") == 0) | ~F.exists("earlier", lambda s: F.col("line").contains(s)))
         & (F.regexp_instr(line, F.col("java_pattern")) > 0)
     )
-    return candidates.where(hit).select(*lines.columns, "rule_id", "rule_name", "category", "severity")
+    return candidates.where(hit).select(*kept, "rule_id", "rule_name", "category", "severity")
 
 
-def scan(
-    sources: DataFrame,
-    rules: DataFrame | list[Rule],
-    since: dt.datetime | str | None = None,
-    max_bytes: int = DEFAULT_MAX_BYTES,
+def scan_inventory(
+    inventory: DataFrame,
+    rules: list[Rule],
     snippet_chars: int = DEFAULT_SNIPPET_CHARS,
-    root: str = "/",
     with_rule_id: bool = False,
+    whole_statements: bool = False,
 ) -> DataFrame:
-    """Findings of the code scan: one row per source line and hit rule."""
-    rule_list = rules if isinstance(rules, list) else collect_rules(rules)
-    inventory = load_sources(sources, since, max_bytes, root)
-    lines = explode_lines(inventory, keep=("path", "language", "modified_at"))
-    lines = spread_lines(lines)
-    hits = match_rules(lines, rule_list)
+    """Findings in sources that ``load_sources`` chose: one row per line and hit rule.
+
+    With ``whole_statements`` rules see each statement as one text, and a finding has its first line's number.
+    """
+    keep = ("path", "language", "modified_at", *(c for c in inventory.columns if c == "untried"))
+    lines = (explode_statements if whole_statements else explode_lines)(inventory, keep)
+    hits = match_rules(lines, rules, spread=True)
     cols = [
         "path",
         "language",
@@ -178,9 +166,27 @@ def scan(
     ]
     if with_rule_id:
         cols.append("rule_id")
+    if whole_statements:
+        cols.append("last_line")
     return hits.select(*cols)
 
 
+def scan(
+    sources: DataFrame,
+    rules: DataFrame | list[Rule],
+    since: dt.datetime | str | None = None,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    snippet_chars: int = DEFAULT_SNIPPET_CHARS,
+    root: str = "/",
+    with_rule_id: bool = False,
+    whole_statements: bool = False,
+) -> DataFrame:
+    """Findings of the code scan over all sources changed after ``since``; see ``scan_inventory``."""
+    rule_list = rules if isinstance(rules, list) else collect_rules(rules)
+    inventory = load_sources(sources, since, max_bytes, root)
+    return scan_inventory(inventory, rule_list, snippet_chars, with_rule_id, whole_statements)
+
+
 def findings_by_rule(findings: DataFrame, rules: DataFrame) -> DataFrame:
     """Findings and distinct notebooks per enabled rule, zero rows included.
 
@@ -259,16 +265,17 @@ def scan_status(
     """One status row per workspace object, with its finding count.
 
     Status is the first that applies: not_notebook, unchanged, oversized,
-    failed (content present but unreadable), scanned.  Decoding replaces
-    invalid bytes, so a present content never fails to decode.
+    failed (content present but unreadable), scanned.  Content is decoded only where its raw length leaves
+    the size open: decoding never shortens it, and makes it at most three times as long.
     """
-    sources = as_bytes(sources)
-    text = decoded_text(F.col("content"))
+    content = _bytes(sources)
+    raw = F.coalesce(F.octet_length(content), F.lit(0))
+    oversized = F.when(raw > max_bytes, True).when(3 * raw <= max_bytes, False).otherwise(F.octet_length(decoded_text(content)) > max_bytes)
     status = (
         F.when(F.col("object_type") != NOTEBOOK, "not_notebook")
         .when(_unchanged(since), "unchanged")
-        .when(F.octet_length(text) > max_bytes, "oversized")
-        .when(F.col("content").isNotNull() & text.isNull(), "failed")
+        .when(is_unreadable(sources), "failed")
+        .when(oversized, "oversized")
         .otherwise("scanned")
     )
     objects = sources.select("object_id", "path", status.alias("status"))

@@ -8,6 +8,7 @@ accented host name is made of word characters.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -38,6 +39,12 @@ class Rule:
         """The pattern with Unicode word, space and boundary classes switched on."""
         return UNICODE_CLASSES + self.pattern
 
+    @property
+    def version(self) -> str:
+        """The rule's name with a digest of everything that its findings depend on."""
+        content = "\x00".join((self.pattern, self.category, self.severity))
+        return f"{self.rule_name}:{hashlib.sha256(content.encode()).hexdigest()[:16]}"
+
     def matches(self, text: Column) -> Column:
         """True where the pattern occurs in ``text``.
 
@@ -129,11 +136,11 @@ def rule_index(spark: SparkSession, rules: list[Rule]) -> RuleIndex:
     key = {h: next(h[:n] for n in range(1, len(h) + 1) if h[:n] in heads) for h in heads} | {"": ""}
     rows = [
         {"key": key[s[:KEY_CHARS]], "literal": s, "earlier": list(found[:i]), "rule_id": r.rule_id, "rule_name": r.rule_name,
-         "category": r.category, "severity": r.severity, "java_pattern": r.java_pattern}
+         "category": r.category, "severity": r.severity, "java_pattern": r.java_pattern, "version": r.version}
         for r, found in literals.items()
         for i, s in enumerate(found)
     ]
-    text = ("key", "literal", "rule_name", "category", "severity", "java_pattern")
+    text = ("key", "literal", "rule_name", "category", "severity", "java_pattern", "version")
     schema = pa.schema([("rule_id", pa.int32()), ("earlier", pa.list_(pa.string())), *((c, pa.string()) for c in text)])
     keys = set(key.values()) - {""}
     return RuleIndex(

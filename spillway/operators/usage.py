@@ -65,7 +65,11 @@ def api_usage_daily(
     the window and is never pushed below it.
     """
     day = as_date(since)
-    daily = daily_counts(audit, day - dt.timedelta(days=baseline_days))
+    return score_daily(daily_counts(audit, day - dt.timedelta(days=baseline_days)), day, threshold)
+
+
+def score_daily(daily: DataFrame, day: dt.date, threshold: float = 3.0) -> DataFrame:
+    """Days on or after ``day`` scored against all days of their key in ``daily`` (one row per key and day)."""
     w = Window.partitionBy(*KEYS)
     scored = daily.select(
         "*",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from ..operators import rules as rule_ops
 from ..operators.schema_check import require_columns
 from ..operators.standard_rules import STANDARD_RULES
 from ..state import ResumePoints, resolve_since
+from .claims import Claim, Claims
+from .scan_ledger import ScanLedger, scan_changes
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +67,13 @@ class RunConfig:
     database: str | None = None
     # Workspace folder that the code scan is limited to.
     scan_root: str = "/"
+    # Rules see whole statements instead of single lines.
+    whole_statements: bool = False
+    # The code scan keeps a ledger and scans what it has not scanned yet, instead of what changed since the resume point.
+    scan_ledger: bool = False
+    # With claims, at most one run of a surface reads and writes at a time; ``claim`` is the running surface's.
+    claims: Claims | None = None
+    claim: Claim | None = None
 
 
 @dataclass
@@ -90,6 +99,8 @@ def _write(
     since: dt.datetime | None,
 ) -> SurfaceResult:
     batch = sinks.stamp_run(rows, table, cfg.run_id, cfg.run_ts)
+    if cfg.claim:
+        cfg.claim.renew()
     if cfg.database:
         result = sinks.append_to_catalog(batch, cfg.database, table, time_col=time_col, fmt=cfg.fmt)
     else:
@@ -97,13 +108,19 @@ def _write(
     point = to_point(result.max_time) if result.rows and result.max_time is not None else None
     if point is not None:
         store.set(surface, point, cfg.run_id, cfg.run_ts)
-    if cfg.csv_dir and result.rows:
+    if result.rows:
+        _mirror(spark, cfg, table)
+    return SurfaceResult(surface, table, result.rows, None, since, point)
+
+
+def _mirror(spark: SparkSession, cfg: RunConfig, table: str) -> None:
+    """Copy the run's rows to CSV where the configuration asks for it."""
+    if cfg.csv_dir:
         if cfg.database:
             written = spark.table(f"`{cfg.database}`.`{table}`").where(F.col("run_id") == cfg.run_id)
         else:
             written = run_rows(spark, cfg.warehouse, table, cfg.run_id, cfg.fmt)
         sinks.write_csv_mirror(written, cfg.csv_dir, table, cfg.run_id)
-    return SurfaceResult(surface, table, result.rows, None, since, point)
 
 
 def _as_point(value: object) -> dt.datetime | None:
@@ -137,15 +154,36 @@ def run_lineage(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: Resu
 
 
 def run_notebooks(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
-    since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
-    rules = STANDARD_RULES if inputs.rules is None else rule_ops.enabled(inputs.rules)
+    rules = STANDARD_RULES if inputs.rules is None else rule_ops.collect_rules(rule_ops.enabled(inputs.rules))
     sources = require_columns(inputs.sources, "notebook_sources")
-    rows = code_scan.scan(sources, rules, since, cfg.max_bytes, cfg.snippet_chars, root=cfg.scan_root)
+    if cfg.scan_ledger:
+        return _scan_with_ledger(spark, sources, rules, cfg)
+    since, _ = resolve_since(store, "notebooks", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
+    rows = code_scan.scan(
+        sources, rules, since, cfg.max_bytes, cfg.snippet_chars, root=cfg.scan_root, whole_statements=cfg.whole_statements
+    )
+    if cfg.whole_statements:
+        rows = rows.drop("last_line")
     return _write(
         spark, cfg, store, "notebooks", "egress_notebook_findings", rows, "modified_at", _as_point, since
     )
 
 
+def _scan_with_ledger(spark: SparkSession, sources: DataFrame, rules: list[rule_ops.Rule], cfg: RunConfig) -> SurfaceResult:
+    if cfg.database:
+        raise ValueError("a scan ledger needs findings in folder tables")
+    if cfg.claim:
+        cfg.claim.renew()
+    entries = scan_changes(
+        sources, rules, ScanLedger(spark, cfg.warehouse), cfg.run_id, cfg.run_ts,
+        max_bytes=cfg.max_bytes, snippet_chars=cfg.snippet_chars, root=cfg.scan_root, whole_statements=cfg.whole_statements,
+    )
+    rows = int(entries.agg(F.sum("findings")).first()[0] or 0)
+    if rows:
+        _mirror(spark, cfg, "egress_notebook_findings")
+    return SurfaceResult("notebooks", "egress_notebook_findings", rows)
+
+
 def run_network(spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
     since, _ = resolve_since(store, "outbound_network", cfg.now, cfg.lookback_days, cfg.full_scan, cfg.lateness)
     rows = network.network_events(inputs.network, since)
@@ -183,6 +221,17 @@ def choose_surfaces(names: list[str] | tuple[str, ...] | None) -> list[str]:
     return [s for s in SURFACE_JOBS if s in names]
 
 
+def run_surface(name: str, spark: SparkSession, inputs: Inputs, cfg: RunConfig, store: ResumePoints) -> SurfaceResult:
+    """Run one surface, under a claim where the configuration has claims."""
+    if cfg.claims is None:
+        return SURFACE_JOBS[name](spark, inputs, cfg, store)
+    claim = cfg.claims.take(name, cfg.run_id)
+    try:
+        return SURFACE_JOBS[name](spark, inputs, replace(cfg, claim=claim), store)
+    finally:
+        claim.give_back()
+
+
 def run_surfaces(
     spark: SparkSession,
     inputs: Inputs,
@@ -194,7 +243,7 @@ def run_surfaces(
     results = []
     for name in choose_surfaces(surfaces):
         try:
-            results.append(SURFACE_JOBS[name](spark, inputs, cfg, store))
+            results.append(run_surface(name, spark, inputs, cfg, store))
         except Exception as exc:
             log.error("surface %s failed: %s", name, exc)
             results.append(SurfaceResult(name, SURFACE_TABLES[name], None, f"{type(exc).__name__}: {exc}"))

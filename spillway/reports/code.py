@@ -46,7 +46,7 @@ def source_lines(spark: SparkSession, root: str, since=d.CODE_SINCE) -> DataFram
 def rule_matches(spark: SparkSession, root: str, since=d.CODE_SINCE) -> DataFrame:
     """Every (line, enabled rule) pair where the rule matches."""
     rules = rule_ops.collect_rules(rule_ops.enabled(_rules(spark, root)))
-    hits = scan_ops.match_rules(scan_ops.spread_lines(_lines(spark, root, since)), rules)
+    hits = scan_ops.match_rules(_lines(spark, root, since), rules, spread=True)
     return hits.select("object_id", "line_no", "rule_id", "rule_name")
 
 

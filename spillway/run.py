@@ -9,6 +9,7 @@ The exit status is non-zero exactly when a surface failed.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import sys
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from .functions.time import as_utc
 from .plans import jobs
+from .plans.claims import Claims
 from .session import use_utc
 from .sources.tables import (
     AUDIT_LOG,
@@ -33,6 +35,7 @@ from .state import ResumePoints
 
 
 def parse_args(argv: list[str] | None) -> argparse.Namespace:
+    defaults = {f.name: f.default for f in dataclasses.fields(jobs.RunConfig)}
     p = argparse.ArgumentParser(prog="spillway.run", description=__doc__.splitlines()[0])
     source = p.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding the monitored tables")
@@ -41,6 +44,14 @@ def parse_args(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--state", required=True, help="resume-point table folder")
     p.add_argument("--surfaces", nargs="*", default=[], help=f"subset of {', '.join(jobs.SURFACE_JOBS)}")
     p.add_argument("--scan-root", default="/", help="limit the code scan to this workspace folder")
+    p.add_argument("--max-bytes", type=int, default=defaults["max_bytes"], help="largest source that the code scan reads")
+    p.add_argument("--snippet-chars", type=int, default=defaults["snippet_chars"], help="length of the snippets in code findings")
+    p.add_argument("--whole-statements", action="store_true", help="let rules see statements that span lines as one text")
+    p.add_argument("--scan-ledger", action="store_true", help="scan only sources and rules that no earlier scan covered")
+    p.add_argument("--baseline-days", type=int, default=defaults["baseline_days"], help="days before the first reported one in a usage baseline")
+    p.add_argument("--threshold", type=float, default=defaults["threshold"], help="z-score above which a day of API usage is a spike")
+    p.add_argument("--lateness-hours", type=float, default=0.0, help="read again so much before the resume point, for late rows")
+    p.add_argument("--claim-minutes", type=int, default=0, help="hold each surface for so long against other runs; 0: no claims")
     p.add_argument("--full-scan", action="store_true", help="ignore stored resume points")
     p.add_argument("--now", default=None, help="run time (ISO, UTC); default: current time")
     p.add_argument("--run-id", default=None)
@@ -78,6 +89,14 @@ def main(argv: list[str] | None = None) -> int:
         csv_dir=args.csv_dir,
         database=args.database,
         scan_root=args.scan_root,
+        max_bytes=args.max_bytes,
+        snippet_chars=args.snippet_chars,
+        whole_statements=args.whole_statements,
+        scan_ledger=args.scan_ledger,
+        baseline_days=args.baseline_days,
+        threshold=args.threshold,
+        lateness=dt.timedelta(hours=args.lateness_hours),
+        claims=Claims(spark, f"{args.state.rstrip('/')}_claims", args.claim_minutes) if args.claim_minutes else None,
     )
     results = jobs.run_surfaces(spark, inputs, cfg, ResumePoints(spark, args.state), surfaces)
     jobs.summary(spark, results).show(truncate=False)

@@ -35,6 +35,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+
 # Business key of each table: rows with equal keys from different runs are
 # the same finding reported twice.
 BUSINESS_KEYS: dict[str, tuple[str, ...]] = {
@@ -185,6 +186,14 @@ def latest(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     return joined.where(F.col("run_ts") == F.col("_newest")).select(*df.columns)
 
 
+def _escape_null_mark(df: DataFrame, undo: bool = False) -> DataFrame:
+    """Tell the text ``\\N`` in a CSV file from null: such texts get one more backslash, and lose it when read."""
+    change = (r"^\\(\\+N)$", "$1") if undo else (r"^(\\+N)$", r"\\$1")
+    return df.select(
+        *(F.regexp_replace(f"`{f.name}`", *change).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema)
+    )
+
+
 def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> str | None:
     """One CSV file with a header for a run's rows; a failure only warns.
 
@@ -197,7 +206,8 @@ def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> st
     out = f"{csv_dir.rstrip('/')}/{table}/{run_id}"
     try:
         (
-            df.repartition(1)
+            _escape_null_mark(df)
+            .repartition(1)
             .write.mode("overwrite")
             .options(**CSV_OPTIONS)
             .csv(out)
@@ -209,11 +219,8 @@ def write_csv_mirror(df: DataFrame, csv_dir: str, table: str, run_id: str) -> st
 
 
 def read_csv_mirror(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return (
-        spark.read.schema(stamped(TABLES[table]))
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
+    rows = spark.read.schema(stamped(TABLES[table])).options(**CSV_OPTIONS).csv(folder)
+    return _escape_null_mark(rows, undo=True)
 
 
 def write_json_export(df: DataFrame, out_dir: str, table: str, run_id: str) -> str:

@@ -10,7 +10,7 @@ leaves the previous point current.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ class ResumePoints:
     path: str
     seed: DataFrame | None = None
     _known: dict | None = None
+    _last: dict = field(default_factory=dict)
 
     def log(self) -> DataFrame:
         parts = [] if self.seed is None else [self.seed.select(*SCAN_STATE.fieldNames())]
@@ -70,10 +71,21 @@ class ResumePoints:
         self._known[surface] = point
         return point
 
+    def last_run(self, surface: str) -> tuple[dt.datetime | None, str, dt.datetime] | None:
+        """last_event_time, run_id and run_ts of a surface's current row; remembered like ``get``'s answer."""
+        if surface in self._last:
+            return self._last[surface]
+        row = self.current().where(F.col("surface") == surface).select(
+            F.unix_micros("last_event_time"), "run_id", F.unix_micros("run_ts")
+        ).first()
+        self._last[surface] = None if row is None else (from_micros(row[0]), row[1], from_micros(row[2]))
+        return self._last[surface]
+
     def set(
-        self, surface: str, last_event_time: dt.datetime, run_id: str, run_ts: dt.datetime | str
+        self, surface: str, last_event_time: dt.datetime | None, run_id: str, run_ts: dt.datetime | str
     ) -> None:
-        values = (surface, as_utc(last_event_time), run_id, as_utc(run_ts))
+        point = None if last_event_time is None else as_utc(last_event_time)
+        values = (surface, point, run_id, as_utc(run_ts))
         # One row built from literals in the JVM: a local Python list would be
         # shipped to a Python worker just to decode it.
         row = self.spark.range(1, numPartitions=1).select(
@@ -82,7 +94,8 @@ class ResumePoints:
         row.write.mode("append").parquet(self.path)
         if self._known is None:
             self._known = {}
-        self._known[surface] = as_utc(last_event_time)
+        self._known[surface] = point
+        self._last[surface] = (point, run_id, as_utc(run_ts))
 
 
 def resolve_since(

@@ -43,7 +43,7 @@ def test_resume_points_do_not_follow_the_process_zone(tmp_path, zone):
 
 
 def test_csv_mirror_keeps_text_as_written(spark, tmp_path):
-    texts = ["  padded\t", "", None, "two\nlines", 'a "quoted", word', "\\", "plain"]
+    texts = ["  padded\t", "", None, "two\nlines", 'a "quoted", word', "\\", "plain", "\\N", "\\\\N"]
     rows = spark.createDataFrame([(ts(2026, 9, 1), str(k), t) for k, t in enumerate(texts)], "event_time timestamp, request_id string, email string")
     batch = sinks.stamp_run(rows, "egress_audit_events", "r1", ts(2026, 9, 2))
     folder = sinks.write_csv_mirror(batch, str(tmp_path), "egress_audit_events", "r1")
@@ -82,7 +82,7 @@ def test_numbers_and_times_out_of_range_stop_nothing(spark):
 
 @pytest.mark.parametrize(
     ("text", "want"),
-    [('{"a":"1"} xyz', None), ("{'a':1}", None), ('{"a":1},{"b":2}', None), ("[1]", None), ("{}", {}), ('{"a":null,"b":[1]}', {"a": None, "b": "[1]"})],
+    [('{"a":"1"} xyz', None), ('{"a":"1"}] xyz', None), ('{"a":"1"}]', None), ('{"a":NaN}', None), ("", None), ("{'a':1}", None), ('{"a":1},{"b":2}', None), ("[1]", None), ("{}", {}), ('{"a":null,"b":[1]}', {"a": None, "b": "[1]"})],
 )
 def test_parameter_text(spark, text, want):
     assert spark.createDataFrame([(text,)], "t string").select(coerce.as_params(F.col("t"))).first()[0] == want
