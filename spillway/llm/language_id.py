@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.llm.labelled import held_out, sample_per_label
-from spillway.llm.utf8 import LETTERS, slices, text_bytes, use_text_batches
+from spillway.llm.utf8 import LETTERS, extended, slices, text_bytes, use_text_batches
 
 UNKNOWN = "und"
 DIMENSIONS = 8192
@@ -185,8 +185,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     use_text_batches(documents.sparkSession)
     documents = documents.drop("lang_pred", "lang_score", "lang_rejected")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(predict, f"{fields}, lang_pred string, lang_score double, lang_rejected boolean")
+    return documents.mapInArrow(predict, extended(documents.schema, "lang_pred string, lang_score double, lang_rejected boolean"))
 
 
 def documents_language(documents: DataFrame) -> DataFrame:

@@ -133,12 +133,11 @@ def mix_sources(documents: DataFrame, *, weights: Sequence[int] = (1, 2, 3), blo
 
 def mixed_documents(documents: DataFrame, *, seed: int = 11) -> DataFrame:
     """The mix as whole documents: every row as often as its copies say, columns unchanged."""
-    copies = mix_sources(documents, seed=seed).groupBy("doc_id", "place").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    rows = documents.withColumn("_place", document_place(seed)).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(copies.doc_id) & (F.col("d._place") == copies.place)
-    return rows.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
-        *(F.col(f"d.`{c}`") for c in documents.columns)
-    )
+    copies = mix_sources(documents, seed=seed).groupBy("doc_id", "place").agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")  # the table's own columns may have any names
+    rows = documents.select(whole, F.col("doc_id").alias("own_id"), document_place(seed).alias("own_place"))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_place") == F.col("place"))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def documents_mix(documents: DataFrame) -> DataFrame:

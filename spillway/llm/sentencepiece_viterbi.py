@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.llm.utf8 import use_text_batches
+from spillway.llm.utf8 import extended, use_text_batches
 from spillway.llm.word_cache import encode_words
 
 SPACE = "▁"
@@ -245,8 +245,7 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
             )
 
     documents = documents.drop("ids", "n_tokens", "restored")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(run, f"{fields}, ids array<int>, n_tokens long, restored boolean")
+    return documents.mapInArrow(run, extended(documents.schema, "ids array<int>, n_tokens long, restored boolean"))
 
 
 def documents_pieces(documents: DataFrame) -> DataFrame:

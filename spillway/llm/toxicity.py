@@ -3,6 +3,10 @@
 Terms are a text's distinct lower-cased words and the words' first letters.  The
 machine adds a weight for each term and, through short factor vectors, a weight for
 each pair of terms, so it learns that two words together mean more than either alone.
+
+Training has two steps.  A first machine sees all terms of the sample; the terms whose factors it makes
+longest are those that matter in pairs, even if each alone is as frequent in toxic texts as in others.  These
+and the terms that tell on their own are then fitted exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.llm.labelled import held_out, sample_per_label
-from spillway.llm.utf8 import LETTERS, slices, text_bytes, use_text_batches, word_hashes, word_spans
+from spillway.llm.utf8 import LETTERS, extended, slices, text_bytes, use_text_batches, word_hashes, word_spans
 
 HASH_BITS = 20
 PREFIX_BYTES = 4
@@ -76,14 +80,54 @@ def _select(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, most: int) ->
     return np.sort(best[clear[best] > 3])
 
 
+def _pair_terms(
+    row: np.ndarray, term: np.ndarray, toxic: np.ndarray, most: int, *, factors: int = 4, epochs: int = 6, batch: int = 256, rate: float = 0.1
+) -> np.ndarray:
+    """Terms with the longest factors in a machine trained on all terms that five texts have, by AdaGrad over batches of texts."""
+    if not len(toxic):
+        return term[:0]
+    used, count = np.unique(term, return_counts=True)
+    used, count = used[count >= 5], count[count >= 5]
+    kept = np.isin(term, used)
+    pick = np.random.default_rng(5)
+    order = np.argsort(pick.permutation(len(toxic)))
+    row, term = order[row[kept]], np.searchsorted(used, term[kept])
+    by_row = np.argsort(row, kind="stable")
+    row, term = row[by_row], term[by_row]
+    truth = np.empty(len(toxic))
+    truth[order] = toxic
+    share = np.where(truth == 1, max(truth.mean(), 1e-9), max(1 - truth.mean(), 1e-9))
+    weights, values, bias = np.zeros(len(used)), pick.normal(0, 0.02, (factors, len(used))), -1.0
+    seen = np.full((factors + 1, len(used)), 0.01)
+    for first in list(range(0, len(toxic), batch)) * epochs:
+        size = min(batch, len(toxic) - first)
+        part = slice(*np.searchsorted(row, [first, first + size]))
+        text, (terms, at) = row[part] - first, np.unique(term[part], return_inverse=True)
+        w, v = weights[terms], values[:, terms]
+        add = lambda x: np.bincount(text, x[at], minlength=size)
+        inner = np.stack([add(x) for x in v])
+        total = bias + add(w) + 0.5 * (inner**2 - np.stack([add(x**2) for x in v])).sum(0)
+        error = (1 / (1 + np.exp(-total.clip(-50, 50))) - truth[first : first + size]) / (2 * size * share[first : first + size])
+        back = lambda x: np.bincount(at, x[text], minlength=len(terms))
+        alone = back(error)
+        slope = np.stack([alone + 1e-5 * w, *(back(error * s) - alone * x + 1e-4 * x for s, x in zip(inner, v, strict=True))])
+        seen[:, terms] += slope**2
+        step = rate * slope / np.sqrt(seen[:, terms])
+        weights[terms], values[:, terms], bias = w - step[0], v - step[1:], bias - rate * error.sum()
+    return used[np.argsort(-(values**2).sum(0) * np.sqrt(count), kind="stable")[:most]]
+
+
 def train(
-    texts: pa.Array, toxic: np.ndarray, *, most_terms: int = 512, factors: int = 4, steps: int = 250
+    texts: pa.Array, toxic: np.ndarray, *, most_terms: int = 512, most_pair_terms: int = 128, factors: int = 4, steps: int = 250
 ) -> FactorModel:
-    """Fit by gradient descent on the log loss, toxic and other texts weighing the same in sum."""
+    """Fit by gradient descent on the log loss, toxic and other texts weighing the same in sum.
+
+    The model holds at most ``most_terms`` terms that tell on their own and ``most_pair_terms`` that tell in pairs.
+    """
     pairs = [np.unique((row + first) << HASH_BITS | term) for first, _, row, term in _terms(texts)]
     pairs = np.concatenate([np.empty(0, np.int64), *pairs])
     row, term = pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
-    chosen = _select(row, term, toxic, most_terms)
+    chosen = np.union1d(_select(row, term, toxic, most_terms), _pair_terms(row, term, toxic, most_pair_terms))
     x = np.zeros((len(texts), len(chosen)), np.float32)
     kept = np.isin(term, chosen)
     x[row[kept], np.searchsorted(chosen, term[kept])] = 1
@@ -136,8 +180,7 @@ def score(documents: DataFrame, model: FactorModel) -> DataFrame:
 
     use_text_batches(documents.sparkSession)
     documents = documents.drop("toxic_score", "toxic_pred")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(predict, f"{fields}, toxic_score double, toxic_pred int")
+    return documents.mapInArrow(predict, extended(documents.schema, "toxic_score double, toxic_pred int"))
 
 
 def documents_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:

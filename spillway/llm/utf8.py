@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 #: Rows that Spark hands to Python at once; its default is made for narrow rows, not for whole texts.
 BATCH_ROWS = 2000
@@ -33,6 +34,11 @@ def use_text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def extended(schema: StructType, added: str) -> StructType:
+    """A table's schema with more columns, given as DDL."""
+    return StructType([*schema.fields, *StructType.fromDDL(added).fields])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

@@ -158,6 +158,20 @@ def test_toxic_terms_and_pairs_are_learned():
     assert ((scores[:-2] >= 0.5) == np.array(toxic[900:])).mean() > 0.97 and scores[-1] == scores[-2] < 0.7
 
 
+def test_pairs_of_words_that_tell_nothing_alone():
+    pick = random.Random(1)
+    plain = ["".join(pick.choices("aeioklmnrst", k=5)) for _ in range(300)]
+    texts, toxic = [], []
+    for _ in range(3000):  # toxic exactly if both made-up words come from the same column
+        a, b = pick.randrange(2), pick.randrange(2)
+        words = [*pick.choices(plain, k=pick.randint(10, 40)), ["grubble", "shine"][a], ["lefters", "clouds"][b]]
+        pick.shuffle(words)
+        texts.append(" ".join(words))
+        toxic.append(int(a == b))
+    model = toxicity.train(pa.array(texts[:2400]), np.array(toxic[:2400]))
+    assert ((model.scores(pa.array(texts[2400:])) >= 0.5) == np.array(toxic[2400:])).mean() > 0.95
+
+
 def test_token_files_hold_the_tokenizer_ids(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 
