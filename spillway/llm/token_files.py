@@ -30,6 +30,9 @@ from spillway.llm.word_cache import encode_words
 from spillway.session import new_work_dir
 
 FRAME_IDS = 1 << 17
+
+#: The tokenizer needs much memory for many words at once; with these limits a worker stays below about 300 MB.
+WORD_LIMITS = {"most_words": 300_000, "step_words": 4096, "chunk_chars": 1 << 21}
 _SKIPPABLE = 0x184D2A5E
 _FRAMES = np.dtype([("start", "<i8"), ("size", "<i8")])
 _DOCS = np.dtype([("doc_id", "<i8"), ("frame", "<i4"), ("offset", "<i8"), ("count", "<i8")])
@@ -45,9 +48,9 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
-def _cut(word: str) -> tuple[str, ...]:
+def _cut(words: set[str]) -> dict[str, tuple[str, ...]]:
     """A comma or full stop after a letter or digit is a token of its own."""
-    return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalnum() else (word,)
+    return {w: (w[:-1], w[-1]) for w in words if w.endswith((",", ".")) and w[-2:-1].isalnum()}
 
 
 class WordEncoder:
@@ -65,7 +68,7 @@ class WordEncoder:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
         ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
         known: dict[str, bytes] = {}
         if len(ends) == len(plain):
@@ -170,7 +173,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
         with system.open_output_stream(path) as out:
             writer = TokenWriter(out, len(end))
             for batch in (b for part in ([first], batches) for b in part):
-                texts = encode_words(batch.column("text").to_pylist(), lambda t: t.replace("\n", " ").split(" "), known, encode, _cut)
+                texts = encode_words(
+                    batch.column("text").to_pylist(), lambda t: t.replace("\n", " ").split(" "), known, encode, _cut, **WORD_LIMITS
+                )
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                     writer.add(doc_id, ids + end)
             writer.finish()

@@ -4,23 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-#: Words a worker process remembers between batches and tasks, and the longest that it remembers; together
-#: they bound its memory to about 60 MB.
-MOST_WORDS = 250_000
+#: The longest word that a worker process remembers between batches and tasks.
 LONGEST_WORD = 32
 
-#: New words encoded in one step.
-STEP_WORDS = 4096
 
-#: Characters whose words are held at once; a longer text goes alone.
-CHUNK_CHARS = 1 << 21
-
-
-def _chunks(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
+def _chunks(texts: Sequence[str | None], most_chars: int) -> Iterator[Sequence[str | None]]:
     first, held = 0, 0
     for k, text in enumerate(texts):
         held += len(text or "")
-        if held >= CHUNK_CHARS:
+        if held >= most_chars:
             yield texts[first : k + 1]
             first, held = k + 1, 0
     yield texts[first:]
@@ -31,28 +23,38 @@ def encode_words(
     split: Callable[[str], list[str]],
     known: dict[str, bytes],
     encode: Callable[[list[str]], list[bytes]],
-    cut: Callable[[str], tuple[str, ...]] = lambda word: (word,),
+    cut: Callable[[set[str]], dict[str, tuple[str, ...]]] = lambda words: {},
+    *,
+    most_words: int = 400_000,
+    step_words: int = 1 << 20,
+    chunk_chars: int = 1 << 22,
 ) -> Iterator[bytes]:
     """Join the codes of each text's words.
 
-    ``cut`` splits a word into parts that are encoded alone, and ``encode`` is asked once for the
-    parts not yet ``known``.
+    ``cut`` names the words whose parts can be encoded alone, and ``encode`` is asked once for the
+    words and parts not yet ``known``, at most ``step_words`` at a time.  The words of ``chunk_chars`` characters
+    are held at once (a longer text goes alone), and ``most_words`` are remembered.
     """
-    for chunk in _chunks(texts):
+    for chunk in _chunks(texts, chunk_chars):
         words = [split(t) if t else [] for t in chunk]
         distinct = set().union(*words)
-        parts = {w: cut(w) for w in distinct.difference(known)}
-        new = list({p for ps in parts.values() for p in ps}.difference(known))
+        fresh = distinct.difference(known)
+        parts = cut(fresh)
+        new = list(fresh.difference(parts).union(*parts.values()).difference(known))
         codes: dict[str, bytes] = {}
-        for first in range(0, len(new), STEP_WORDS):
-            step = new[first : first + STEP_WORDS]
+        for first in range(0, len(new), step_words):
+            step = new[first : first + step_words]
             codes.update(zip(step, encode(step), strict=True))
         for word, ps in parts.items():
-            if len(ps) > 1:
-                codes[word] = b"".join([codes[p] if p in codes else known[p] for p in ps])
+            codes[word] = b"".join([codes[p] if p in codes else known[p] for p in ps])
+        known.update(codes)
         for row in words:
-            yield b"".join([codes[w] if w in codes else known[w] for w in row])
-        short = [p for p in new if len(p) <= LONGEST_WORD]
-        if len(known) == MOST_WORDS and 2 * len(new) > len(distinct):  # the texts have changed, to another language for instance
-            known.clear()
-        known.update((p, codes[p]) for p in short[: MOST_WORDS - len(known)])
+            yield b"".join(map(known.__getitem__, row))
+        if len(known) > most_words:
+            for word in codes:
+                del known[word]
+            if 2 * len(fresh) > len(distinct):  # the texts have changed, to another language for instance
+                known.clear()
+        else:
+            for word in [w for w in codes if len(w) > LONGEST_WORD]:
+                del known[word]
