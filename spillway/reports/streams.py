@@ -20,6 +20,7 @@ from ..sources.tables import (
     read_table_stream,
 )
 from ..streaming import detectors as s
+from ..streaming.spikes import current_spikes, spike_updates
 from . import defaults as d
 
 
@@ -69,6 +70,14 @@ def api_usage_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     return s.daily_counts_view(spark, sink)
 
 
+def api_usage_spikes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a key made far more calls than in the two weeks before, kept current while rows arrive."""
+    sink, ckpt = _folders(spark, "spike-stream", "api_usage_spikes_running")
+    stream = read_table_stream(spark, root, AUDIT_LOG)
+    _run(s.write_updates(spike_updates(stream, d.BASELINE_DAYS, d.THRESHOLD), sink, ckpt))
+    return current_spikes(spark, sink)
+
+
 def network_destination_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running per-destination summary of the network log."""
     sink, ckpt = _folders(spark, "network-stream", "network_destination_running")

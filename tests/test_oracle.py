@@ -60,6 +60,7 @@ REPORTS = {
     "audit_egress_stream": streams.audit_egress_stream,
     "lineage_egress_stream": streams.lineage_egress_stream,
     "api_usage_daily_stream": streams.api_usage_daily_stream,
+    "api_usage_spikes_stream": streams.api_usage_spikes_stream,
     "network_destination_stream": streams.network_destination_stream,
 }
 
