@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import code_scan as scan_ops
-from ..operators import network
+from ..operators import evidence, network
 from ..operators import rules as rule_ops
-from ..session import use_utc
-from ..sources.tables import EGRESS_RULES, NOTEBOOK_SOURCES, OUTBOUND_NETWORK, PAGES, read_table
+from ..session import new_work_dir, use_utc
+from ..sources.tables import AUDIT_LOG, EGRESS_RULES, NOTEBOOK_SOURCES, OUTBOUND_NETWORK, PAGES, TABLE_LINEAGE, read_table
 from . import defaults as d
 
 
@@ -113,3 +113,19 @@ def scan_status(spark: SparkSession, root: str, since=d.CODE_SINCE) -> DataFrame
 def scan_counters(spark: SparkSession, root: str, since=d.CODE_SINCE) -> DataFrame:
     """Scanned, skipped and failed sources and findings of a scan."""
     return scan_ops.scan_counters(scan_status(spark, root, since))
+
+
+def storage_leads_check(spark: SparkSession, root: str) -> DataFrame:
+    """Storage locations that notebooks name, with the lineage events that really touched them."""
+    inventory = scan_ops.load_sources(_sources(spark, root), None, d.MAX_BYTES)
+    lines = scan_ops.explode_lines(inventory, ("path",))
+    return evidence.storage_leads(lines, read_table(spark, root, TABLE_LINEAGE))
+
+
+def principal_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every principal's evidence from audit log, lineage and code in time order, read back from the case files."""
+    findings = _findings(spark, root, None, with_rule_id=True)
+    folder = new_work_dir(spark, "case-files")
+    pieces = evidence.evidence(read_table(spark, root, AUDIT_LOG), read_table(spark, root, TABLE_LINEAGE), findings)
+    evidence.write_case_files(pieces, folder)
+    return evidence.read_case_files(spark, folder)
