@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ..operators.standard_rules import STANDARD_RULES
 from ..state import ResumePoints, resolve_since
 from .claims import Claim, Claims
 from .scan_ledger import ScanLedger, scan_changes
+from .side_by_side import run_side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,8 @@ class RunConfig:
     # With claims, at most one run of a surface reads and writes at a time; ``claim`` is the running surface's.
     claims: Claims | None = None
     claim: Claim | None = None
+    # How many surfaces, or environments, run at a time.
+    at_once: int = 1
 
 
 @dataclass
@@ -239,15 +243,16 @@ def run_surfaces(
     store: ResumePoints,
     surfaces: list[str] | None = None,
 ) -> list[SurfaceResult]:
-    """Run the chosen surfaces in order, each isolated from the others' failures."""
-    results = []
-    for name in choose_surfaces(surfaces):
+    """Run the chosen surfaces, ``cfg.at_once`` at a time, each isolated from the others' failures."""
+
+    def attempt(name: str) -> SurfaceResult:
         try:
-            results.append(run_surface(name, spark, inputs, cfg, store))
+            return run_surface(name, spark, inputs, cfg, store)
         except Exception as exc:
             log.error("surface %s failed: %s", name, exc)
-            results.append(SurfaceResult(name, SURFACE_TABLES[name], None, f"{type(exc).__name__}: {exc}"))
-    return results
+            return SurfaceResult(name, SURFACE_TABLES[name], None, f"{type(exc).__name__}: {exc}")
+
+    return run_side_by_side(spark, {name: partial(attempt, name) for name in choose_surfaces(surfaces)}, cfg.at_once)
 
 
 def summary(spark: SparkSession, results: list[SurfaceResult]) -> DataFrame:

@@ -16,7 +16,7 @@ from .. import sinks
 from ..operators import audit as audit_ops
 from ..operators import code_scan, export
 from ..operators import rules as rule_ops
-from ..plans import jobs
+from ..plans import environments, jobs
 from ..plans.export_load import load_export
 from ..session import new_work_dir, use_utc
 from ..state import ResumePoints, current_points, resolve_all
@@ -243,6 +243,18 @@ def audit_export_load(spark: SparkSession, root: str) -> DataFrame:
     return load_export(read_table(spark, root, AUDIT_EXPORT), new_work_dir(spark, "export-load"))
 
 
+def all_workspaces_run(spark: SparkSession, root: str, at_once: int = 4) -> DataFrame:
+    """First run of every workspace as an environment of its own, with what each surface wrote."""
+    use_utc(spark)
+    work = new_work_dir(spark, "workspaces")
+    ins = inputs(spark, root)
+    cfg = jobs.RunConfig(
+        work, d.RUN_ID, d.RUN_TS, d.NOW, lookback_days=d.LOOKBACK_DAYS, baseline_days=d.BASELINE_DAYS, threshold=d.THRESHOLD, at_once=at_once
+    )
+    results = environments.run_environments(spark, ins, cfg, environments.find_environments(ins, work))
+    return environments.environments_outcome(spark, results)
+
+
 def new_workspace_run(spark: SparkSession, source: str, findings: str, now=d.NOW) -> DataFrame:
     """First run of all five surfaces in a fresh workspace.
 

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from .functions.time import as_utc
-from .plans import jobs
+from .plans import environments, jobs
 from .plans.claims import Claims
 from .session import use_utc
 from .sources.tables import (
@@ -52,6 +52,9 @@ def parse_args(argv: list[str] | None) -> argparse.Namespace:
     p.add_argument("--threshold", type=float, default=defaults["threshold"], help="z-score above which a day of API usage is a spike")
     p.add_argument("--lateness-hours", type=float, default=0.0, help="read again so much before the resume point, for late rows")
     p.add_argument("--claim-minutes", type=int, default=0, help="hold each surface for so long against other runs; 0: no claims")
+    p.add_argument("--at-once", type=int, default=defaults["at_once"], help="surfaces, or workspaces, that run side by side")
+    p.add_argument("--each-workspace", action="store_true", help="run every workspace as an environment of its own, in its own folder of the warehouse")
+    p.add_argument("--workspace-folder", nargs=2, action="append", default=[], metavar=("ID", "FOLDER"), help="another folder for one workspace's tables")
     p.add_argument("--full-scan", action="store_true", help="ignore stored resume points")
     p.add_argument("--now", default=None, help="run time (ISO, UTC); default: current time")
     p.add_argument("--run-id", default=None)
@@ -96,8 +99,15 @@ def main(argv: list[str] | None = None) -> int:
         baseline_days=args.baseline_days,
         threshold=args.threshold,
         lateness=dt.timedelta(hours=args.lateness_hours),
+        at_once=args.at_once,
         claims=Claims(spark, f"{args.state.rstrip('/')}_claims", args.claim_minutes) if args.claim_minutes else None,
     )
+    if args.each_workspace:
+        folders = {int(i): folder for i, folder in args.workspace_folder}
+        found = environments.find_environments(inputs, args.warehouse, folders)
+        ran = environments.run_environments(spark, inputs, cfg, found, args.surfaces)
+        environments.environments_outcome(spark, ran).show(len(ran) * len(jobs.SURFACE_JOBS), truncate=False)
+        return jobs.exit_status([r for results in ran.values() for r in results])
     results = jobs.run_surfaces(spark, inputs, cfg, ResumePoints(spark, args.state), surfaces)
     jobs.summary(spark, results).show(truncate=False)
     return jobs.exit_status(results)

@@ -10,6 +10,7 @@ leaves the previous point current.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ class ResumePoints:
     seed: DataFrame | None = None
     _known: dict | None = None
     _last: dict = field(default_factory=dict)
+    # Surfaces that run side by side append in turn: two writes into one folder at a time would undo each other.
+    _turn: threading.Lock = field(default_factory=threading.Lock)
 
     def log(self) -> DataFrame:
         parts = [] if self.seed is None else [self.seed.select(*SCAN_STATE.fieldNames())]
@@ -91,7 +94,8 @@ class ResumePoints:
         row = self.spark.range(1, numPartitions=1).select(
             *[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(SCAN_STATE.fields, values)]
         )
-        row.write.mode("append").parquet(self.path)
+        with self._turn:
+            row.write.mode("append").parquet(self.path)
         if self._known is None:
             self._known = {}
         self._known[surface] = point

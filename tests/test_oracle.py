@@ -53,6 +53,7 @@ REPORTS = {
     "api_usage_job": runs.api_usage_job,
     "lineage_egress_job": runs.lineage_egress_job,
     "outbound_network_job": runs.outbound_network_job,
+    "all_workspaces_run": runs.all_workspaces_run,
     "resume_after_stop": runs.resume_after_stop,
     "findings_append": runs.findings_append,
     "latest_findings": runs.latest_findings,
