@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from .functions.time import as_utc
-from .plans import environments, jobs
+from .plans import environments, jobs, text_results
 from .plans.claims import Claims
 from .session import use_utc
 from .sources.tables import (
@@ -40,6 +40,7 @@ def parse_args(argv: list[str] | None) -> argparse.Namespace:
     source = p.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding the monitored tables")
     source.add_argument("--source-database", help="catalog database holding the monitored tables")
+    source.add_argument("--text-results", help="folder of results that arrived as text, to be typed and written as files")
     p.add_argument("--warehouse", required=True, help="folder of the output tables")
     p.add_argument("--state", required=True, help="resume-point table folder")
     p.add_argument("--surfaces", nargs="*", default=[], help=f"subset of {', '.join(jobs.SURFACE_JOBS)}")
@@ -66,13 +67,15 @@ def parse_args(argv: list[str] | None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
-    surfaces = jobs.choose_surfaces(args.surfaces)
+    surfaces = args.surfaces if args.text_results else jobs.choose_surfaces(args.surfaces)
     spark = use_utc(SparkSession.builder.appName("spillway").getOrCreate())
     now = as_utc(args.now) if args.now else dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
     def optional(name: str):
         if args.source_database:
             return catalog_table(spark, args.source_database, name)
+        if args.text_results:
+            return None
         return read_table(spark, args.tables, name) if path_exists(spark, table_path(args.tables, name)) else None
 
     inputs = jobs.Inputs(
@@ -102,6 +105,11 @@ def main(argv: list[str] | None = None) -> int:
         at_once=args.at_once,
         claims=Claims(spark, f"{args.state.rstrip('/')}_claims", args.claim_minutes) if args.claim_minutes else None,
     )
+    if args.text_results:
+        deliver = text_results.delivered_files(spark, args.text_results)
+        results = text_results.run_text_results(spark, deliver, cfg, ResumePoints(spark, args.state), surfaces)
+        jobs.summary(spark, results).show(truncate=False)
+        return jobs.exit_status(results)
     if args.each_workspace:
         folders = {int(i): folder for i, folder in args.workspace_folder}
         found = environments.find_environments(inputs, args.warehouse, folders)

@@ -240,10 +240,12 @@ def write_json_export(df: DataFrame, out_dir: str, table: str, run_id: str) -> s
     return out
 
 
-def write_json_observed(df: DataFrame, out_dir: str, table: str, run_id: str) -> tuple[int, object]:
-    """``write_json_export`` that also returns rows written and newest event time."""
+def write_json_observed(
+    df: DataFrame, out_dir: str, table: str, run_id: str, time_col: str = "event_time"
+) -> tuple[int, object]:
+    """``write_json_export`` that also returns rows written and their newest time."""
     obs = Observation(f"json_{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), _newest(df, "event_time"))
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), _newest(df, time_col))
     write_json_export(observed, out_dir, table, run_id)
     values = obs.get
     return int(values.get("rows", 0) or 0), from_micros(values.get("max_time"))
