@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import deque
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 
 from spillway.operators import lineage as L
 from spillway.operators import reach
@@ -49,7 +53,7 @@ def test_inventory_locations(spark):
     assert inv["/Volumes/c"].principals == 1 and inv["/Volumes/c"].writes == 1
 
 
-def bfs_reach(edges, exits):
+def bfs_reach(edges, exits, max_hops=1 << 30):
     preds = {}
     for s, d in edges:
         preds.setdefault(d, set()).add(s)
@@ -60,7 +64,7 @@ def bfs_reach(edges, exits):
         while q:
             u = q.popleft()
             for v in preds.get(u, ()):
-                if v not in seen:
+                if v not in seen and seen[u] < max_hops:
                     seen[v] = seen[u] + 1
                     q.append(v)
         for table, hops in seen.items():
@@ -82,6 +86,32 @@ def test_reach_matches_bfs_with_cycle(spark):
     assert got["a"] == (2, 2) and "x" not in got
 
 
+def reached(spark, edges, exits, **limits):
+    data = [lineage_row(T, st="TABLE", stn=s, tt="TABLE", ttn=d) for s, d in edges]
+    data += [lineage_row(T, st="TABLE", stn=t, tt="PATH", tp=p) for t, p in exits]
+    found = reach.external_reach(lineage_df(spark, data), **limits).collect()
+    return {r.table_name: (r.min_hops, r.external_targets) for r in found}
+
+
+def test_reach_counts_shared_and_own_targets(spark):
+    rng = random.Random(5)
+    layers = [[f"l{k}.t{i}" for i in range(12)] for k in range(5)]
+    edges = {(rng.choice(a), rng.choice(b)) for a, b in [*pairwise(layers), (layers[2], layers[2])] for _ in range(18)}
+    exits = {(rng.choice(rng.choice(layers)), f"s3://out/{rng.randrange(700)}") for _ in range(900)}
+    assert reached(spark, edges, exits) == bfs_reach(edges, exits)
+    assert reached(spark, edges, exits, max_hops=2) == bfs_reach(edges, exits, 2)
+
+
+def test_reach_stores_no_row_per_table_and_target(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reach, "new_work_dir", lambda *_: str(tmp_path / "reach"))
+    n = 150
+    edges = [(f"t{i}", f"t{(3 * i + k) % n}") for i in range(n) for k in range(3)]
+    exits = [(f"t{i}", f"s3://out/{i}") for i in range(n)]
+    assert {targets for _, targets in reached(spark, edges, exits).values()} == {n}
+    stored = sum(pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "reach").rglob("*.parquet"))
+    assert stored < 5 * (len(edges) + len(exits))
+
+
 def test_credential_pairs_match_brute_force(spark, mid_dir):
     from spillway.operators.correlate import credential_then_external
     from spillway.sources.tables import read_table
