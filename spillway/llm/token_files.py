@@ -14,6 +14,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
+from string import punctuation
 from typing import BinaryIO
 from urllib.parse import urlparse
 
@@ -33,6 +34,10 @@ FRAME_IDS = 1 << 17
 
 #: The tokenizer needs much memory for many words at once; with these limits a worker stays below about 300 MB.
 WORD_LIMITS = {"most_words": 300_000, "step_words": 4096, "chunk_chars": 1 << 21}
+
+#: Words encoded as one text: the tokenizer's time for a word grows with the text's length.
+LINE_WORDS = 256
+_PUNCTUATION = frozenset(punctuation)
 _SKIPPABLE = 0x184D2A5E
 _FRAMES = np.dtype([("start", "<i8"), ("size", "<i8")])
 _DOCS = np.dtype([("doc_id", "<i8"), ("frame", "<i4"), ("offset", "<i8"), ("count", "<i8")])
@@ -48,15 +53,22 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
-def _cut(words: set[str]) -> dict[str, tuple[str, ...]]:
-    """A comma or full stop after a letter or digit is a token of its own."""
-    return {w: (w[:-1], w[-1]) for w in words if w.endswith((",", ".")) and w[-2:-1].isalnum()}
+def _cut(words: set[str]) -> dict[str, int]:
+    """Where ASCII punctuation begins after letters, or a comma or full stop after a letter or digit: both parts have tokens of their own.
+
+    A letter whose lower case ends in a mark (İ) is not cut off, as the mark joins the punctuation.
+    """
+    places = [(w, len(w.rstrip(punctuation))) for w in words if w[-1:] in _PUNCTUATION]
+    return {
+        w: k for w, k in places
+        if w[k - 1 : k].lower().isalnum() and (w[:k].isalpha() or (k == len(w) - 1 and w[k] in ",."))
+    }
 
 
 class WordEncoder:
     """Ids of single words, packed with an array type code.
 
-    Words of letters only are encoded as one text and told apart by the ``suffix`` that the
+    Words of letters only are encoded many to a text and told apart by the ``suffix`` that the
     vocabulary puts at word ends, which costs less than encoding each alone.
     """
 
@@ -68,11 +80,13 @@ class WordEncoder:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
+        lines = [" ".join(plain[k : k + LINE_WORDS]) for k in range(0, len(plain), LINE_WORDS)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, self.code), *(np.array(e.ids, self.code) for e in found)])
         ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
         known: dict[str, bytes] = {}
         if len(ends) == len(plain):
-            packed, width = ids.astype(self.code).tobytes(), array(self.code).itemsize
+            packed, width = ids.tobytes(), array(self.code).itemsize
             known = {w: packed[a * width : b * width] for w, a, b in zip(plain, [0, *ends], ends, strict=False)}
         rest = [w for w in words if w not in known]
         alone = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
@@ -159,11 +173,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
         tokenizer_json, memory = context.broadcast(f.read()), context.broadcast({})  # memory: each worker process fills its own copy
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = memory.value
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
-        encode = WordEncoder(tokenizer, json.loads(tokenizer_json.value)["model"].get("end_of_word_suffix"), code)
-        end = array(code, [end_id]).tobytes()
+        if not memory.value:
+            tokenizer = Tokenizer.from_str(tokenizer_json.value)
+            code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+            suffix = json.loads(tokenizer_json.value)["model"].get("end_of_word_suffix")
+            memory.value.update(encode=WordEncoder(tokenizer, suffix, code), known={})
+        encode, known = memory.value["encode"], memory.value["known"]
+        end = array(encode.code, [end_id]).tobytes()
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:

@@ -23,7 +23,7 @@ def encode_words(
     split: Callable[[str], list[str]],
     known: dict[str, bytes],
     encode: Callable[[list[str]], list[bytes]],
-    cut: Callable[[set[str]], dict[str, tuple[str, ...]]] = lambda words: {},
+    cut: Callable[[set[str]], dict[str, int]] = lambda words: {},
     *,
     most_words: int = 400_000,
     step_words: int = 1 << 20,
@@ -31,7 +31,7 @@ def encode_words(
 ) -> Iterator[bytes]:
     """Join the codes of each text's words.
 
-    ``cut`` names the words whose parts can be encoded alone, and ``encode`` is asked once for the
+    ``cut`` names the words whose two parts can be encoded alone and where the second begins, and ``encode`` is asked once for the
     words and parts not yet ``known``, at most ``step_words`` at a time.  The words of ``chunk_chars`` characters
     are held at once (a longer text goes alone), and ``most_words`` are remembered.
     """
@@ -40,14 +40,17 @@ def encode_words(
         distinct = set().union(*words)
         fresh = distinct.difference(known)
         parts = cut(fresh)
-        new = list(fresh.difference(parts).union(*parts.values()).difference(known))
+        whole = fresh.difference(parts)
+        whole.update([w[:k] for w, k in parts.items()], [w[k:] for w, k in parts.items()])
+        new = list(whole.difference(known))
         codes: dict[str, bytes] = {}
         for first in range(0, len(new), step_words):
             step = new[first : first + step_words]
             codes.update(zip(step, encode(step), strict=True))
-        for word, ps in parts.items():
-            codes[word] = b"".join([codes[p] if p in codes else known[p] for p in ps])
         known.update(codes)
+        joined = {w: known[w[:k]] + known[w[k:]] for w, k in parts.items()}
+        known.update(joined)
+        codes.update(joined)
         for row in words:
             yield b"".join(map(known.__getitem__, row))
         if len(known) > most_words:

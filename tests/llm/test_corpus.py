@@ -191,6 +191,20 @@ def test_token_files_hold_the_tokenizer_ids(spark, documents, tmp_path):
     assert token_files.read_token_files(spark, files).count() == len(want)
 
 
+def test_words_and_their_punctuation_are_encoded_apart():
+    from tokenizers import Tokenizer
+
+    from spillway.llm.word_cache import encode_words
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, asked = token_files.WordEncoder(tokenizer, "</w>", "H"), []
+    encode = lambda words: asked.extend(words) or encoder(words)
+    texts = ["House### House!? House,", "İ, dog's. 12. x<|endoftext|>, é... ##"]  # made up for this test
+    got = list(encode_words(texts, lambda t: t.split(" "), {}, encode, token_files._cut))
+    assert got == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert [w for w in asked if w.startswith("House")] == ["House"]
+
+
 def test_sentencepiece_ids_equal_the_library(spark, documents):
     import sentencepiece
 
