@@ -169,36 +169,52 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"meeting": spread(name), "level": spread(level), "doc_id": docs[rows]})
 
 
+def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The smallest node known to be connected with each of ``nodes``; shortens their ways to it."""
+    found = parent[nodes]
+    while (parent[found] != found).any():
+        found = parent[found]
+    parent[nodes] = found
+    return found
+
+
 def _compare(rule: Similarity):
-    """Links that connect the documents of each meeting whose sketches allow them to be similar."""
+    """Connect the documents of all meetings whose sketches allow them to be similar.
+
+    Each document is linked once, with the smallest one it is connected with, so a group has fewer links than documents.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("meeting")
         meeting, docs, sizes = (table.column(x).to_numpy() for x in ("meeting", "first_id", "n_shingles"))
-        sketches, found = table.column("sketch").to_pylist(), []
+        sketches = table.column("sketch").to_pylist()
+        ids, node = np.unique(docs, return_inverse=True)
+        parent = np.arange(len(ids))
         cuts = np.flatnonzero(np.r_[True, meeting[1:] != meeting[:-1], True]).tolist()
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b - a < 2:
+            group = _roots(parent, node[a:b])
+            if (group == group[0]).all():
                 continue
-            bits = np.frombuffer(b"".join(sketches[a:b]), np.uint64).reshape(b - a, -1)
-            size, group = sizes[a:b], np.arange(b - a)
+            bits, size = np.frombuffer(b"".join(sketches[a:b]), np.uint64).reshape(b - a, -1), sizes[a:b]
             for k in range(b - a - 1):
                 rest = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
                 apart = np.bitwise_count(bits[rest] ^ bits[k]).sum(1, dtype=np.int64)
                 near = rest[apart * (rule.den + rule.num) <= (size[rest] + size[k]) * (rule.den - rule.num)]
                 if len(near):
-                    found += [(docs[a + k], docs[a + x]) for x in near.tolist()]
-                    group[np.isin(group, group[near])] = group[k]
+                    joined = np.append(group[near], group[k])
+                    parent[joined] = joined.min()
+                    group[np.isin(group, joined)] = joined.min()
                     if (group == group[0]).all():
                         break
-        links = np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+        low = _roots(parent, np.arange(len(ids)))
+        linked = low < np.arange(len(ids))
+        return pa.table({"a": ids[low[linked]], "b": ids[linked]})
 
     return compare
 
 
 def find_links(sets: list[np.ndarray], rule: Similarity) -> list[tuple[int, int]]:
-    """Links that connect all similar sets, by T-occurrence search over an inverted index."""
+    """Links that connect all similar sets, fewer than there are sets, by T-occurrence search over an inverted index."""
     n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
     if n < 2:
         return []
@@ -234,6 +250,7 @@ def find_links(sets: list[np.ndarray], rule: Similarity) -> list[tuple[int, int]
             shared[others] += (entries[at] == wanted).sum(0)
         near = others[rule.linked(shared[others], len(lists), sizes[others])]
         if len(near):
+            near = near[np.unique(group[near], return_index=True)[1]]
             links += [(q, other) for other in near.tolist()]
             group[np.isin(group, group[near])] = group[q]
     return links

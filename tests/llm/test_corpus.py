@@ -74,6 +74,24 @@ def test_similar_sets_share_a_part_and_sketches_never_exceed_the_difference():
             assert np.bitwise_count(sketches[0] ^ sketches[1]).sum() <= len(a) - len(b)
 
 
+def test_a_group_of_near_copies_has_fewer_links_than_documents():
+    rule, pick = jaccard_join.Similarity(85, 100), np.random.default_rng(3)
+    words = np.unique(pick.integers(0, 2**63, 400).astype(np.uint64))
+    rows = {"meeting": [], "first_id": [], "n_shingles": [], "sketch": []}
+    for meeting in range(40):  # every meeting misses other documents
+        for doc in pick.permutation(60)[:30].tolist():
+            text = np.delete(words, [doc, doc + 100])
+            for column, value in zip(rows.values(), (meeting, doc, len(text), jaccard_join.parity_sketch(text, 400)), strict=True):
+                column.append(value)
+    links = jaccard_join._compare(rule)(pa.table(rows))
+    assert links.column("a").to_pylist() == [0] * 59 and links.column("b").to_pylist() == list(range(1, 60))
+
+    # The first two sets are not similar, but each is similar to all others.
+    sets = [np.delete(words[:100], gone) for gone in (range(8), range(8, 16), *range(16, 26))]
+    links = jaccard_join.find_links(sets, rule)
+    assert len(links) == len(sets) - 1 and {x for link in links for x in link} == set(range(len(sets)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20, 50)] + [(7, k) for k in range(60, 90)] + [(3, 3), (None, 1), (8, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "x long, y long")).distinct().collect())
