@@ -26,18 +26,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spillway.llm.utf8 import use_text_batches
-from spillway.llm.word_cache import encode_words
+from spillway.llm.utf8 import LETTERS, slices, text_bytes, use_text_batches, word_spans
+from spillway.llm.word_cache import encode_column
 from spillway.session import new_work_dir
 
 FRAME_IDS = 1 << 17
 
-#: The tokenizer needs much memory for many words at once; with these limits a worker stays below about 300 MB.
-WORD_LIMITS = {"most_words": 300_000, "step_words": 4096, "chunk_chars": 1 << 21}
+#: Words that a worker remembers, and those it encodes at once, because the tokenizer needs much memory for many.
+WORD_LIMITS = {"most_words": 500_000, "step_words": 4096}
+
+#: Bytes of text whose words are looked up at once; a longer text goes alone.
+LOOKUP_BYTES = 1 << 21
 
 #: Words encoded as one text: the tokenizer's time for a word grows with the text's length.
 LINE_WORDS = 256
 _PUNCTUATION = frozenset(punctuation)
+_IN_WORD = np.array([b not in b" \n" for b in range(256)])
+_MARKS = np.array([chr(b) in _PUNCTUATION for b in range(256)])
+_ASCII_LETTERS = LETTERS & (np.arange(256) < 128)
+_ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _SKIPPABLE = 0x184D2A5E
 _FRAMES = np.dtype([("start", "<i8"), ("size", "<i8")])
 _DOCS = np.dtype([("doc_id", "<i8"), ("frame", "<i4"), ("offset", "<i8"), ("count", "<i8")])
@@ -65,6 +72,32 @@ def _cut(words: set[str]) -> dict[str, int]:
     }
 
 
+def split_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words of UTF-8 texts, and the number of words before each text.
+
+    Punctuation that ends a word is a word of its own where ``_cut`` would part it from an ASCII letter or digit, so
+    a word is looked up and encoded once whatever follows it.
+    """
+    data = raw[offsets[0] : offsets[-1]]
+    starts, ends, before = word_spans(data, offsets, _IN_WORD)
+    marks = _MARKS[data]
+    tails = np.maximum.accumulate(np.where(marks, -1, np.arange(len(data))))[ends - 1] + 1
+    inside = np.flatnonzero((tails > starts) & (tails < ends))
+    tail, others = tails[inside], np.r_[0, np.cumsum(~LETTERS[data])]
+    letters = _ASCII_LETTERS[data[tail - 1]] & (others[tail] == others[starts[inside]])
+    stop = (tail == ends[inside] - 1) & _ALNUM[data[tail - 1]] & ((data[tail] == ord(",")) | (data[tail] == ord(".")))
+    inside = inside[letters | stop]
+    many = np.ones(len(starts), np.int64)
+    many[inside] = 2
+    last = np.cumsum(many)
+    sizes = np.repeat(ends - starts, many)
+    sizes[last[inside] - 2] = tails[inside] - starts[inside]
+    sizes[last[inside] - 1] = ends[inside] - tails[inside]
+    places = np.r_[0, np.cumsum(sizes)]
+    words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(places), pa.py_buffer(data[_IN_WORD[data]]))
+    return words, np.r_[0, last][before]
+
+
 class WordEncoder:
     """Ids of single words, packed with an array type code.
 
@@ -94,6 +127,13 @@ class WordEncoder:
         return [known[w] for w in words]
 
 
+def encode_texts(texts: pa.Array, known: dict[str, bytes], encode: WordEncoder) -> Iterator[bytes]:
+    """Packed ids of each whole text; a null has none."""
+    raw, offsets = text_bytes(texts)
+    for first, last in slices(offsets, LOOKUP_BYTES):
+        yield from encode_column(*split_words(raw, offsets[first : last + 1]), known, encode, _cut, **WORD_LIMITS)
+
+
 class TokenWriter:
     """Writes documents' ids to an open file; ``width`` is the number of bytes for an id."""
 
@@ -189,9 +229,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
         with system.open_output_stream(path) as out:
             writer = TokenWriter(out, len(end))
             for batch in (b for part in ([first], batches) for b in part):
-                texts = encode_words(
-                    batch.column("text").to_pylist(), lambda t: t.replace("\n", " ").split(" "), known, encode, _cut, **WORD_LIMITS
-                )
+                texts = encode_texts(batch.column("text"), known, encode)
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                     writer.add(doc_id, ids + end)
             writer.finish()

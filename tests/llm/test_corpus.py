@@ -223,6 +223,22 @@ def test_words_and_their_punctuation_are_encoded_apart():
     assert [w for w in asked if w.startswith("House")] == ["House"]
 
 
+def test_words_are_looked_up_without_the_punctuation_after_them():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [  # made up for this test
+        None, "...", "House, House. House### house", "", " \n", "x<|endoftext|> <|endoftext|>. <|endoftext|>", "it's!! 12. 3,5, a1## é, né?? \u0130!",
+        "e\u0301. tab\there,\r\nnext\n\n(quoted)... \u4f60\u597d, -- a", "'s 's, don't. x'", "last",
+    ]
+    raw, offsets = token_files.text_bytes(pa.array(texts)[2:3])
+    words, before = token_files.split_words(raw, offsets)
+    assert words.to_pylist() == ["House", ",", "House", ".", "House", "###", "house"] and before.tolist() == [0, 7]
+    got = list(token_files.encode_texts(pa.array(texts), {}, token_files.WordEncoder(tokenizer, "</w>", "H")))
+    assert got == [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert list(token_files.encode_texts(pa.array([None, ""]), {}, token_files.WordEncoder(tokenizer, "</w>", "H"))) == [b"", b""]
+
+
 def test_sentencepiece_ids_equal_the_library(spark, documents):
     import sentencepiece
 
