@@ -12,7 +12,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spillway.session import new_work_dir
@@ -67,6 +68,12 @@ def sainte_lague(weights: Sequence[float], seats: int, most: Sequence[int]) -> l
     return won
 
 
+def _small_table(spark: SparkSession, rows: Sequence[tuple], types: dict[str, pa.DataType]) -> DataFrame:
+    """A table of the driver's rows, sent as Arrow: plain rows would start more Python workers on every executor."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(types)
+    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types)))
+
+
 def mix_sources(documents: DataFrame, *, weights: Sequence[int] = (1, 2, 3), block_words: int = 32, seed: int = 11) -> DataFrame:
     """What a mix of all sources takes of every document.
 
@@ -94,9 +101,10 @@ def mix_sources(documents: DataFrame, *, weights: Sequence[int] = (1, 2, 3), blo
     totals.sort(key=lambda x: (x[0] is None, x[0] or ""))
     sizes, shares = [n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))]
     targets = capped_targets(sizes, shares)
-    plan = spark.createDataFrame(
+    plan = _small_table(
+        spark,
         [(i, s, n, t, min(MOST_SHARDS, max(1, -(-n // SHARD_WORDS)))) for i, ((s, n), t) in enumerate(zip(totals, targets, strict=True))],
-        "source_no int, name string, source_size long, target double, shards int",
+        {"source_no": pa.int32(), "name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "shards": pa.int32()},
     )
     sharded = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).withColumn(
         "shard", F.pmod(F.xxhash64("place"), F.col("shards")).cast("int")
@@ -111,7 +119,7 @@ def mix_sources(documents: DataFrame, *, weights: Sequence[int] = (1, 2, 3), blo
     for source, shards in held.items():
         won = sainte_lague([n for _, n in shards], blocks[source], [most(n) for _, n in shards])
         quotas += [(source, shard, n, q * block_words) for (shard, n), q in zip(shards, won, strict=True)]
-    quota = spark.createDataFrame(quotas, "source_no int, shard int, shard_size long, quota long")
+    quota = _small_table(spark, quotas, {"source_no": pa.int32(), "shard": pa.int32(), "shard_size": pa.int64(), "quota": pa.int64()})
 
     before = Window.partitionBy("source_no", "shard").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     size, start, total = F.col("size"), F.col("start"), F.greatest("shard_size", F.lit(1))

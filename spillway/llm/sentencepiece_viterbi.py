@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.llm.utf8 import extended, use_text_batches
+from spillway.llm.utf8 import extended, slices, text_bytes, use_text_batches
 from spillway.llm.word_cache import encode_words
 
 SPACE = "▁"
@@ -30,6 +30,12 @@ _NEVER = np.iinfo(np.int64).max
 #: Pieces are looked up by this many bits of their key before the exact search.
 _FILTER_BITS = 20
 
+#: Characters of equally long words that advance together.
+STEP_CHARS = 1 << 17
+
+#: Bytes of text encoded at once; a longer text goes alone.
+LOOKUP_BYTES = 1 << 21
+
 
 def _codes(word: str) -> np.ndarray:
     return np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -176,7 +182,7 @@ class Encoder:
         for k, word in enumerate(words):
             by_length.setdefault(len(word), []).append(k)
         for length, members in by_length.items():
-            most = max(1, (1 << 19) // (length + 1))
+            most = max(1, STEP_CHARS // (length + 1))
             for first in range(0, len(members), most):
                 part = members[first : first + most]
                 codes = _codes("".join(SPACE + words[k] for k in part)).reshape(len(part), length + 1)
@@ -213,6 +219,32 @@ def decode(ids: np.ndarray, texts: list[bytes]) -> str:
     return b"".join([texts[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
+def encoded(batches: Iterator[pa.RecordBatch], pieces: Pieces, known: dict[str, bytes]) -> Iterator[pa.RecordBatch]:
+    """Add ids, n_tokens and restored to rows with a ``text``.
+
+    ``known`` remembers words' ids.  Batches come out in parts of at most ``LOOKUP_BYTES`` of text, so that the words
+    and ids held at once stay few, however long the texts of a batch are.
+    """
+    encoder = Encoder(pieces)
+    split = lambda text: text.replace(SPACE, " ").split(" ")
+    for batch in batches:
+        _, offsets = text_bytes(batch.column("text"))
+        for first, last in slices(offsets, LOOKUP_BYTES):
+            rows = batch.slice(first, last - first)
+            texts = rows.column("text").to_pylist()
+            ids = [encoder.join_spaces(np.frombuffer(c, "<i4")) for c in encode_words(texts, split, known, encoder.words)]
+            sizes = np.array([0, *map(len, ids)])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *rows.columns,
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32())),
+                    pa.array(sizes[1:], pa.int64()),
+                    pa.array([decode(i, pieces.texts) == (t or "") for i, t in zip(ids, texts, strict=True)]),
+                ],
+                names=[*rows.schema.names, "ids", "n_tokens", "restored"],
+            )
+
+
 def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ids (array of int), n_tokens and restored to every row, from its whole ``text``.
 
@@ -225,25 +257,7 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     pieces = Pieces.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     memory = documents.sparkSession.sparkContext.broadcast({})  # each worker process fills its own copy
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = Encoder(pieces), memory.value
-        split = lambda text: text.replace(SPACE, " ").split(" ")
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            coded = encode_words(texts, split, known, encoder.words)
-            ids = [encoder.join_spaces(np.frombuffer(c, "<i4")) for c in coded]
-            sizes = np.array([0, *map(len, ids)])
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns,
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat, pa.int32())),
-                    pa.array(sizes[1:], pa.int64()),
-                    pa.array([decode(i, pieces.texts) == (t or "") for i, t in zip(ids, texts, strict=True)]),
-                ],
-                names=[*batch.schema.names, "ids", "n_tokens", "restored"],
-            )
-
+    run = lambda batches: encoded(batches, pieces, memory.value)
     documents = documents.drop("ids", "n_tokens", "restored")
     return documents.mapInArrow(run, extended(documents.schema, "ids array<int>, n_tokens long, restored boolean"))
 

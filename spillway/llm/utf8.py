@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 BATCH_ROWS = 2000
 
 #: Bytes handled at once, so that the arrays beside the text stay small; a longer text goes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

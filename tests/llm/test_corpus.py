@@ -250,6 +250,23 @@ def test_sentencepiece_ids_equal_the_library(spark, documents):
     assert all(r.ids == (model.encode(r.text) if r.text else []) and r.restored and r.n_tokens == len(r.ids) for r in got)
 
 
+def test_long_texts_are_encoded_a_few_megabytes_at_a_time():
+    from spillway.llm import sentencepiece_viterbi as viterbi
+
+    pieces = viterbi.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [None, *(f"long text {k} " * 40_000 for k in range(12)), "", "x" * 9 + " last"]  # made up for this test
+    parts = list(viterbi.encoded([pa.record_batch({"text": texts})], pieces, {}))
+    sizes = [sum(len(t or "") for t in p.column("text").to_pylist()) for p in parts]
+    assert len(parts) > 2 and max(sizes) <= viterbi.LOOKUP_BYTES < sum(sizes)
+    rows = pa.Table.from_batches(parts)
+    assert rows.column("text").to_pylist() == texts and all(rows.column("restored").to_pylist())
+    assert [len(i) for i in rows.column("ids").to_pylist()] == rows.column("n_tokens").to_pylist()
+
+
+def test_mix_starts_no_python_workers(spark, documents):
+    assert "ExistingRDD" not in mixing.mix_sources(documents)._jdf.queryExecution().toString()
+
+
 def test_mix_reaches_targets(spark, documents):
     got = mixing.mix_sources(documents).collect()
     assert len(got) == documents.count() and all(0 <= r.taken <= 3 * r["size"] for r in got)
