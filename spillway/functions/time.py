Read the audit log once for all usage runs that are due

Symptom: api_usage_history_runs scanned the whole audit log in each of its 65 runs, only to pick the few rows that arrived since the run before.
Evidence: On 86,056 log rows the runs read 7.05 million rows, 5.6 million of them from the log; those scans were the largest share of the CPU time.
Fix: count_arrivals counts the log's calls in one scan by the run that first knows them and stores them by run; each run then reads its own part and adds it to the history in one aggregation instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1671 -> 1224 s, shuffle 4.25 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 0.99 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 84 MB; at 6 GB of input CPU 4896 -> 3892 s, shuffle 25.20 -> 26.21 GB, spill 0.00 -> 0.00 GB, read 36.99 -> 10.87 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 117 -> 302 MB; with hot keys, at 1 GB of input CPU 1696 -> 1173 s, shuffle 4.25 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 0.99 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 69 -> 84 MB.

@@ -35,6 +35,11 @@ def from_micros(micros: int | None) -> dt.datetime | None:
     return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
 
 
+def to_micros(value: dt.datetime | str) -> int:
+    """Epoch microseconds of an instant."""
+    return (as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
+
+
 def as_date(value: dt.datetime | dt.date | str) -> dt.date:
     """The UTC calendar date of a start given as date, datetime or text."""
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):

@@ -18,8 +18,8 @@ from ..functions.time import as_date
 KEYS = ("email", "service_name", "action_name")
 
 
-def daily_counts(audit: DataFrame, start: dt.date | None = None) -> DataFrame:
-    """Calls per (event_date, email, service, action), repeats counted.
+def daily_counts(audit: DataFrame, start: dt.date | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Calls per (event_date, email, service, action) and the columns ``by``, repeats counted.
 
     The date bound prunes partitions; the count is combined map-side, so a
     caller that makes a third of all calls adds one partial row per task.
@@ -30,6 +30,7 @@ def daily_counts(audit: DataFrame, start: dt.date | None = None) -> DataFrame:
         F.col("user_identity.email").alias("email"),
         "service_name",
         "action_name",
+        *by,
     ).agg(F.count(F.lit(1)).alias("call_count"))
 
 

@@ -17,7 +17,7 @@ from spillway.operators.standard_rules import STANDARD_RULES
 from spillway.plans import jobs
 from spillway.plans.claims import Claims, ClaimLost, SurfaceBusy
 from spillway.plans.scan_ledger import ScanLedger, scan_changes
-from spillway.plans.usage_history import run_usage_with_history, stored_history
+from spillway.plans.usage_history import count_arrivals, run_usage_with_history, stored_history
 from spillway.state import ResumePoints
 
 from . import scan_model
@@ -135,6 +135,41 @@ def test_usage_history_equals_all_rows_known(spark, tmp_path):
     assert again.last_run("api_usage")[1] == "r27" and sorted(map(str, stored_history(spark, cfg, again).collect())) == before
 
 
+def test_due_usage_runs_read_the_log_once(spark, tmp_path):
+    """Runs at odd hours over rows with null keys, dates and arrivals, some delivered twice, equal runs that read the log each."""
+    pick = random.Random(2)
+    rows = [audit_row(str(k), ts(2026, 9, pick.randint(1, 12), 9), pick.choice(["a@example.org", "b@example.org", None]), params={}) for k in range(150)]
+    hour = F.hash("event_id") % 90
+    log = (
+        audit_df(spark, rows + rows[:20]).withColumn("arrived_at", F.col("event_time") + F.make_dt_interval(hours=hour))
+        .withColumn("arrived_at", F.when(F.col("event_id") != "7", F.col("arrived_at")))
+        .withColumn("event_date", F.when(F.col("event_id") != "8", F.col("event_date")))
+    )
+    log.write.parquet(str(tmp_path / "log"))
+    log, read = spark.read.parquet(str(tmp_path / "log")), spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # The first row arrives exactly when the third run takes place, so only the fourth knows it.
+    times = [ts(2026, 9, 3), ts(2026, 9, 4, 17), log.where("event_id = '0'").first().arrived_at.astimezone(dt.timezone.utc), ts(2026, 9, 18)]
+    reports = {}
+    for way in ("alone", "together"):
+        folder = str(tmp_path / way)
+        store = ResumePoints(spark, f"{folder}/state")
+        due = [jobs.RunConfig(folder, f"r{n}", now, now, baseline_days=5) for n, now in enumerate(sorted(times))]
+        run_usage_with_history(log, due[0], store)
+        seen = log.mapInArrow(noted, log.schema) if way == "together" else log
+        counted = count_arrivals(seen, due[1:], store) if way == "together" else None
+        for cfg in due[1:]:
+            run_usage_with_history(seen, cfg, store, counted=counted)
+        reports[way] = Counter(map(str, sinks.read_back(spark, folder, "api_usage_daily").collect()))
+    assert reports["together"] == reports["alone"] and len(reports["alone"]) > 10
+    assert read.value == log.count()
+
+
 def test_one_run_of_a_surface_at_a_time(spark, tmp_path):
     now = [ts(2026, 9, 1, 10)]
     claims = Claims(spark, str(tmp_path), 60, lambda: now[0])
