Keep the spike stream's history per caller and service

Symptom: api_usage_spikes_stream spent over 90 % of its CPU time in Python, although it only counts calls and scores days.
Evidence: Its stateful stage took 51 of 53 task seconds for 45,586 groups of caller, service and action with 3 days each in the median; handing a group and its state to Python costs about a millisecond.
Fix: All actions of a caller in one service now form one group with one state row, which leaves 20,167 groups. Grouping by caller alone took 211 CPU seconds a GB, but put all work of a busy caller into one task. Checkpoints written before can't be continued, because the state has another layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 755 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6211 -> 3345 s, shuffle 0.80 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 38 -> 42 MB; with hot keys, at 1 GB of input CPU 1270 -> 1014 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,6 +4,9 @@ A stateful operator keeps every key's daily counts.  When calls arrive, late one
 they can change are scored anew: their own day and the days whose baseline holds it.  Alerts go out as
 updates: a day that is or was a spike is reported with its present score, so that a later update replaces
 or withdraws an earlier one.
+
+All actions of a caller in one service form one group, because handing a group to Python costs more than scoring it.
+Groups of whole callers would be fewer still, but a busy caller's would all be one task's work.
 """
 
 from __future__ import annotations
@@ -24,6 +27,13 @@ KEY_FIELDS = "email string, service_name string, action_name string"
 ALERT_FIELDS = (
     f"event_date date, {KEY_FIELDS}, call_count bigint, baseline_mean double, baseline_stddev double, zscore double, is_spike boolean"
 )
+# One entry per action in each array; the inner arrays have one per active day.
+STATE_FIELDS = "actions array<string>, days array<array<int>>, calls array<array<bigint>>"
+
+
+def _plain(key: Any) -> str | None:
+    """A key's text, or None for any of the marks by which pandas tells a missing one."""
+    return None if pd.isna(key) else key
 
 
 def count_calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,22 +62,27 @@ def spike_updates(audit: DataFrame, baseline_days: int = 14, threshold: float =
     """Alerts on days of a key with far more calls than its previous ``baseline_days`` days, as updates.
 
     Keys are the raw values, null being its own.  Rows without a date take no part.  There is no watermark:
-    a row of any age raises its own day's count.  A key's state is one count per active day.
+    a row of any age raises its own day's count.  The state of a caller in a service is one count per
+    action and active day, however many calls there are.
     """
 
-    def rescore(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = dict(zip(*state.get)) if state.exists else {}
-        new, arrived = dict(old), set()
+    def rescore(group: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        email, service = map(_plain, group)
+        counts = {action: dict(zip(days, calls)) for action, days, calls in zip(*state.get)} if state.exists else {}
+        arrived: dict[str | None, dict[int, int]] = {}
         for rows in batches:
-            for day, calls in zip(rows["day"].tolist(), rows["calls"].tolist()):
-                new[day] = new.get(day, 0) + calls
-                arrived.add(day)
-        state.update((list(new), list(new.values())))
+            for action, day, calls in zip(*(rows[c].tolist() for c in ("action_name", "day", "calls"))):
+                days = arrived.setdefault(_plain(action), {})
+                days[day] = days.get(day, 0) + calls
         alerts = []
-        for day in sorted({later for d in arrived for later in range(d, d + baseline_days + 1)} & new.keys()):
-            score = score_day(new, day, baseline_days, threshold)
-            if score[3] or (day in old and score_day(old, day, baseline_days, threshold)[3]):
-                alerts.append((pd.Timestamp(day, unit="D").date(), *(None if pd.isna(k) else k for k in key), new[day], *score))
+        for action, added in arrived.items():
+            old = counts.get(action, {})
+            new = counts[action] = old | {day: old.get(day, 0) + calls for day, calls in added.items()}
+            for day in sorted({later for d in added for later in range(d, d + baseline_days + 1)} & new.keys()):
+                score = score_day(new, day, baseline_days, threshold)
+                if score[3] or (day in old and score_day(old, day, baseline_days, threshold)[3]):
+                    alerts.append((pd.Timestamp(day, unit="D").date(), email, service, action, new[day], *score))
+        state.update((list(counts), [list(c) for c in counts.values()], [list(c.values()) for c in counts.values()]))
         if alerts:
             yield pd.DataFrame(alerts, columns=["event_date", *KEYS, "call_count", "baseline_mean", "baseline_stddev", "zscore", "is_spike"])
 
@@ -75,9 +90,7 @@ def spike_updates(audit: DataFrame, baseline_days: int = 14, threshold: float =
         F.col("user_identity.email").alias("email"), "service_name", "action_name", F.unix_date("event_date").alias("day")
     )
     counted = calls.mapInPandas(count_calls, f"{KEY_FIELDS}, day int, calls bigint")
-    return counted.groupBy(*KEYS).applyInPandasWithState(
-        rescore, ALERT_FIELDS, "days array<int>, calls array<bigint>", "update", GroupStateTimeout.NoTimeout
-    )
+    return counted.groupBy("email", "service_name").applyInPandasWithState(rescore, ALERT_FIELDS, STATE_FIELDS, "update", GroupStateTimeout.NoTimeout)
 
 
 def current_spikes(spark: SparkSession, sink: str) -> DataFrame:

@@ -35,3 +35,22 @@ def test_alerts_follow_late_rows_and_restarts(spark, tmp_path):
         seen.append({(r[0].day, r[1]) for r in got})
     assert (15, "a@example.org") in seen[0] and (15, "a@example.org") not in seen[1]
     assert {(16, "a@example.org"), (9, "unknown")} <= seen[2]
+
+
+def test_state_is_one_row_for_each_caller_and_service(spark, tmp_path):
+    """Keys with null parts, rows that come twice, and a caller with far more calls than the others."""
+    table, sink, checkpoint = (f"{tmp_path}/{name}" for name in ("log", "alerts", "checkpoint"))
+    keys = [(email, action, service) for email in ("busy@example.org", "b@example.org", None) for action in ("get", "put", None) for service in ("s3", None)]
+    for first, last in ((1, 9), (8, 16)):
+        rows = []
+        for n, (email, action, service) in enumerate(keys):
+            for day in range(first, last):
+                size = (1 + (day + n) % 3) * (5 if email == "busy@example.org" else 1) * (20 if day == 7 + n % 8 else 1)
+                rows += [audit_row(f"{n}-{day}-{i}", ts(2026, 10, day, 9), email=email, service=service, action=action) for i in range(size)]
+        audit_df(spark, rows + rows[::7]).write.mode("append").parquet(table)
+        query = write_updates(spike_updates(spark.readStream.schema(AUDIT_SCHEMA).parquet(table)), sink, checkpoint)
+        query.awaitTermination()
+        got = sorted(map(tuple, current_spikes(spark, sink).collect()), key=str)
+        batch = api_usage_trailing(spark.read.parquet(table), dt.date(2000, 1, 1)).where("is_spike")
+        assert got == sorted(map(tuple, batch.collect()), key=str) and got
+        assert [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]][-1] == 6
