Search known sources only for the rules they still need

Symptom: scan_ledger_runs spent as much CPU time on a scan that tries one new rule as on the first scan that tries all of them.
Evidence: The step that cuts sources into lines and looks for the rules' texts took 9 task seconds in both scans; in the last one it passed on 503,850 lines for all 25 rules, though one rule was left to try.
Fix: Sources that need every rule and those that need only some are scanned apart, each with the rules still wanted there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 756 s, shuffle 0.61 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 2684 -> 2082 s, shuffle 4.93 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 77 -> 69 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 744 -> 667 s, shuffle 0.61 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,22 @@ def _plan(sources: DataFrame, rules: list[Rule], ledger: ScanLedger, max_bytes:
     )
 
 
+def _findings(inventory: DataFrame, plan: DataFrame, rules: list[Rule], snippet_chars: int, whole_statements: bool) -> DataFrame:
+    """Findings of the planned rules.
+
+    Sources that need every rule and those that need only some are scanned apart: looking for the text of all rules is most of a
+    scan's work, and known sources have few rules left to try, such as a new one.
+    """
+    planned = plan.select((F.size("rules") == len(rules)).alias("every"), F.explode("rules").alias("version")).distinct().collect()
+    parts = []
+    for every in sorted({row.every for row in planned}):
+        versions = {row.version for row in planned if row.every == every}
+        sources = inventory.where(F.col("untried").isNull() == every)
+        parts.append((sources, [r for r in rules if r.version in versions]))
+    found = [code_scan.scan_inventory(*part, snippet_chars, whole_statements=whole_statements) for part in parts or [(inventory, [])]]
+    return reduce(DataFrame.unionByName, found).drop("last_line")
+
+
 def scan_changes(
     sources: DataFrame,
     rules: list[Rule],
@@ -128,7 +145,7 @@ def scan_changes(
         .write.mode("overwrite").parquet(f"{work}/inventory")
     )
     inventory = spark.read.parquet(f"{work}/inventory")
-    found = code_scan.scan_inventory(inventory, rules, snippet_chars, whole_statements=whole_statements).drop("last_line")
+    found = _findings(inventory, plan, rules, snippet_chars, whole_statements)
     sinks.append(sinks.stamp_run(found, TABLE, run_id, run_ts), ledger.warehouse, TABLE, time_col="modified_at")
     counts = sinks.read_back(spark, ledger.warehouse, TABLE).where(F.col("run_id") == run_id).groupBy("object_id").agg(F.count("*").alias("n"))
     read = inventory.select("object_id", F.lit(True).alias("read"))

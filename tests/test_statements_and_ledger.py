@@ -108,6 +108,27 @@ def test_ledger_scans_only_what_is_new(spark, tmp_path):
     assert scan([changed, cloud], n1=code["get"], n2=code["both"]) == {1: (1, 1, "scanned"), 2: (1, 1, "scanned")}
 
 
+def test_known_sources_are_searched_for_new_rules_only(spark, tmp_path, monkeypatch):
+    searched, scan_inventory = [], code_scan.scan_inventory
+
+    def noted(inventory, rules, *args, **options):
+        searched.append(({r.object_id for r in inventory.collect()}, [r.rule_name for r in rules]))
+        return scan_inventory(inventory, rules, *args, **options)
+
+    rules = [Rule(n, name, rf"{name}\(", "c", "low") for n, name in enumerate(("get", "put", "post"))]
+    ledger = ScanLedger(spark, str(tmp_path))
+    texts = {1: "get(u)\nput(u)", 2: "post(u)", 3: "", 4: None}
+    for day, (known, changed) in enumerate([(rules[:2], {}), (rules, {2: "get(u); post(u)", 5: "put(u)"}), (rules, {})], 1):
+        texts |= changed
+        sources = spark.createDataFrame([(k, f"/n/{k}", "NOTEBOOK", None, None, v) for k, v in texts.items()], SOURCES).withColumn("content", F.encode("content", "utf-8"))
+        with monkeypatch.context() as patch:
+            patch.setattr(code_scan, "scan_inventory", noted)
+            scan_changes(sources, known, ledger, f"r{day}", ts(2026, 9, day))
+        want = sorted((r.object_id, r.line_no, r.pattern_name) for r in code_scan.scan(sources, known).collect())
+        assert sorted((r.object_id, r.line_no, r.pattern_name) for r in ledger.findings(known).collect()) == want
+    assert searched == [({1, 2, 3, 4}, ["get", "put"]), ({1, 3, 4}, ["post"]), ({2, 5}, ["get", "put", "post"]), (set(), [])]
+
+
 def test_usage_history_equals_all_rows_known(spark, tmp_path):
     pick = random.Random(1)
     rows = []
